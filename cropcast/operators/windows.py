@@ -108,3 +108,23 @@ def previous_season(df: DataFrame, entity: str = "entity", season_start: str = "
         lagged[f"prev_{label}"] = F.lag(label).over(w)
     lagged["prev_season_start"] = F.lag(season_start).over(w)
     return per_season.withColumns(lagged)
+
+
+def running_max_chunked(df: DataFrame, key: str, order: str, exprs: dict[str, Column],
+                        chunk: int = 65536) -> DataFrame:
+    """Running maximum of each expression up to and including the current row,
+    per key in `order` (an integer position), evaluated chunk by chunk.
+
+    A per-(key, chunk) summary carries the maxima of earlier chunks, so a key
+    with very many rows is split over many window partitions of at most
+    `chunk` rows each instead of landing in one task.
+    """
+    cid = F.floor(F.col(order) / chunk).cast("long")
+    tagged = df.withColumn("_chunk", cid).withColumns({f"_x_{n}": e for n, e in exprs.items()})
+    summary = tagged.groupBy(key, "_chunk").agg(*[F.max(f"_x_{n}").alias(f"_m_{n}") for n in exprs])
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(key, "_chunk", *[F.max(f"_m_{n}").over(earlier).alias(f"_c_{n}") for n in exprs])
+    within = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(carry, [key, "_chunk"], "left")
+    out = out.withColumns({n: F.greatest(F.max(f"_x_{n}").over(within), F.col(f"_c_{n}")) for n in exprs})
+    return out.drop("_chunk", *[f"_x_{n}" for n in exprs], *[f"_c_{n}" for n in exprs])
