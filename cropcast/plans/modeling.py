@@ -19,7 +19,11 @@ from cropcast.plans.panels import build_daily
 from cropcast.sources import read_raw
 
 TEST = DOMAIN.test_season
-TRAIN = F.col("season") != F.lit(TEST)
+
+
+def train_rows(test: str = TEST):
+    """Condition selecting training rows: every season but the test season."""
+    return F.col("season") != F.lit(test)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, test: str | int = TEST) -> DataFrame:
@@ -31,7 +35,7 @@ def holdout_split(spark: SparkSession, data_dir: str, test: str | int = TEST) ->
 
 def scaled_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     fm = build_features_monthly(spark, data_dir)
-    return mi.flag_test(mi.minmax_scale(fm, MODEL_FEATURES, TRAIN))
+    return mi.flag_test(mi.minmax_scale(fm, MODEL_FEATURES, train_rows()))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_sequences_daily(spark: SparkSession, data_dir: str, steps: int = 210) -> DataFrame:
     """Ordered, scaled daily feature vectors per site-season, cut and zero-padded."""
     fd = build_features_daily(spark, data_dir)
-    scaled = mi.minmax_scale(fd, DAILY_SEQUENCE_FEATURES, TRAIN)
+    scaled = mi.minmax_scale(fd, DAILY_SEQUENCE_FEATURES, train_rows())
     seqs = mi.build_sequences(scaled, ["entity", "season", "season_start"], daily_order(fd), "x",
                               steps, len(DAILY_SEQUENCE_FEATURES), carry=["yield_sc_ha"])
     return mi.flag_test(seqs).select("entity", "season", "season_start", "seq", "seq_len",
@@ -95,7 +99,7 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Contiguous, unshuffled k-fold assignment of the training season rows."""
-    panel = rollup_season(build_daily(spark, data_dir)).where(TRAIN)
+    panel = rollup_season(build_daily(spark, data_dir)).where(train_rows())
     return mi.contiguous_folds(panel, ["season_start", "region", "soil"], k).select(
         "entity", "season", "region", "soil", "position", "fold")
 
@@ -128,7 +132,7 @@ def season_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sample(spark: SparkSession, data_dir: str, n: int = 1000,
                     seed: int = DOMAIN.seed) -> DataFrame:
     """Seeded sample of up to n training rows of the monthly features."""
-    fm = build_features_monthly(spark, data_dir).where(TRAIN)
+    fm = build_features_monthly(spark, data_dir).where(train_rows())
     return mi.seeded_sample(fm, n, seed).select(
         "entity", "season", "season_start", "year", "month", "region", "soil", "yield_sc_ha")
 
