@@ -83,7 +83,7 @@ def sequence_summaries(spark: SparkSession, data_dir: str, steps: int = 12) -> D
 def build_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     fs = build_features_season(spark, data_dir)
     codes = mi.category_dictionary(fs)
-    scaled = mi.minmax_scale(fs, MODEL_FEATURES, TRAIN, out="_f")
+    scaled = mi.minmax_scale(fs, MODEL_FEATURES, train_rows(), out="_f")
     coded = mi.attach_codes(scaled, codes, ["soil", "region", "entity"])
     x = F.concat("_f", F.array(*[F.col(f"{c}_code").cast("double") for c in ("soil", "region", "entity")]))
     return mi.flag_test(coded).select(
