@@ -50,3 +50,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root for one run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    The package folder is zipped once per session and handed to
+    SparkContext.addPyFile, which distributes it to every executor.
+    """
+    import cropcast
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(cropcast.__file__))
+    out_dir = tempfile.mkdtemp(prefix="cropcast-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "cropcast"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="cropcast")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
