@@ -100,12 +100,12 @@ ndvi_monthly AS (
 """
 
 
-def daily_cte(strip_names: bool = True) -> str:
+def daily_cte(strip_names: bool = True, source: str = "weather_prepared") -> str:
     ent = strip_sql("w.entity") if strip_names else "w.entity"
     return f"""
 weather_sited AS (
   SELECT * FROM (SELECT {ent} AS entity, w.obs_date, w.soil, w.altitude, w.tmax, w.tmin, w.tmean,
-                        w.rh, w.wind, w.radiation, w.rain FROM weather_prepared w) s
+                        w.rh, w.wind, w.radiation, w.rain FROM {source} w) s
   WHERE entity IN (SELECT entity FROM sites)),
 panel_daily AS (
   SELECT w.entity, w.obs_date, {season_label_sql(season_start_sql('w.obs_date'))} AS season,
