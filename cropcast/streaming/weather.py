@@ -25,7 +25,11 @@ from cropcast.operators.panel import (
 )
 from cropcast.sources.tables import RAW_SCHEMAS
 
-MONTH = (F.year("obs_date") * 100 + F.month("obs_date")).cast("int")
+
+
+def obs_month():
+    """yyyyMM of the observation day, the day table's partition key."""
+    return (F.year("obs_date") * 100 + F.month("obs_date")).cast("int")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -97,7 +101,7 @@ class WeatherMerge:
         rejected = raw.where(parse_date("obs_date").isNull()).agg(F.count(F.lit(1)).alias("rows"))
         (rejected.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(s.rejected))
-        reduced = reduce_days(keyed_deliveries(raw)).withColumn("obs_month", MONTH)
+        reduced = reduce_days(keyed_deliveries(raw)).withColumn("obs_month", obs_month())
         (reduced.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("obs_month", "epoch").parquet(s.log))
         months = [r["obs_month"] for r in reduced.select("obs_month").distinct().collect()]
@@ -105,7 +109,7 @@ class WeatherMerge:
         if not months:
             return
         log = spark.read.parquet(s.log).where(F.col("obs_month").isin(months))
-        current = reduce_days(log.select(*DAY_COLUMNS)).withColumn("obs_month", MONTH)
+        current = reduce_days(log.select(*DAY_COLUMNS)).withColumn("obs_month", obs_month())
         current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("obs_month").parquet(s.days)
         starts = sorted({(m // 100) - (1 if m % 100 < 9 else 0) for m in months})
         days = spark.read.parquet(s.days)
