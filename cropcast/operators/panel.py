@@ -22,13 +22,21 @@ WEATHER_POSITION_COLUMNS = ("latitude", "longitude")
 
 def clean_ndvi(readings: DataFrame, sites: DataFrame, decimals: int = 4) -> DataFrame:
     """Site name recovered from the layer label, study sites only, value
-    rounded half-to-even. Readings are neither averaged nor deduplicated."""
-    cleaned = readings.select(
+    rounded half-to-even. Readings are neither averaged nor deduplicated.
+
+    Names are recovered once per distinct label (a tile has thousands of
+    readings but one label), and the label dictionary, filtered to study
+    sites, is joined back; at run time the planner broadcasts it when its
+    measured size allows.
+    """
+    labels = readings.select("entity_raw").distinct().withColumn(
+        "entity", recover_site_name("entity_raw"))
+    labels = filter_entities(labels, sites)
+    return readings.join(labels, "entity_raw").select(
         F.col("obs_date"),
         round_half_even(nan_to_null("ndvi"), decimals).alias("ndvi"),
-        recover_site_name("entity_raw").alias("entity"),
+        F.col("entity"),
     )
-    return filter_entities(cleaned, sites)
 
 
 def clean_yield(reports: DataFrame) -> DataFrame:
