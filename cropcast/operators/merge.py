@@ -31,7 +31,9 @@ def reduce_days(rows: DataFrame) -> DataFrame:
     order or grouping gives the same table, and it runs as a partial
     aggregate before the shuffle.
     """
-    order = F.struct("received_at", "rain", "tmax")
+    # Remaining value columns only make the choice among full ties repeatable.
+    order = F.struct("received_at", "rain", "tmax", "tmin", "tmean", "rh", "wind", "radiation",
+                     "altitude", "soil")
     agg = rows.groupBy("site", "obs_date").agg(
         F.max_by(F.struct(*VALUE_COLUMNS), order).alias("_v"),
         F.sum("deliveries").alias("deliveries"))

@@ -27,8 +27,15 @@ def clean_ndvi(readings: DataFrame, sites: DataFrame, decimals: int = 4) -> Data
     Names are recovered once per distinct label (a tile has thousands of
     readings but one label), and the label dictionary, filtered to study
     sites, is joined back; at run time the planner broadcasts it when its
-    measured size allows.
+    measured size allows. A stream is cleaned row by row instead.
     """
+    if readings.isStreaming:
+        cleaned = readings.select(
+            F.col("obs_date"),
+            round_half_even(nan_to_null("ndvi"), decimals).alias("ndvi"),
+            recover_site_name("entity_raw").alias("entity"),
+        )
+        return filter_entities(cleaned, sites)
     labels = readings.select("entity_raw").distinct().withColumn(
         "entity", recover_site_name("entity_raw"))
     labels = filter_entities(labels, sites)
@@ -165,7 +172,8 @@ def rollup_season(daily: DataFrame) -> DataFrame:
 def rollup_season_by_site(daily: DataFrame) -> DataFrame:
     """Season rollup on (entity, season) alone; soil and region are the first
     non-null value in date order within the group."""
-    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("obs_date"))).alias(c)
+    # The smallest value breaks a tie between rows of the same first date.
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.struct("obs_date", c))).alias(c)
              for c in ("region", "soil")]
     return _rollup(daily, ["entity", "season", "season_start"], first,
                    lead=["entity", "season", "season_start", "region", "soil"])

@@ -80,8 +80,8 @@ PANEL_SEASON_SQL = q.with_ctes(q.PREPARED_CTES, q.daily_cte(), body=q.rollup_sel
 
 PANEL_SEASON_BY_SITE_SQL = q.with_ctes(q.PREPARED_CTES, q.daily_cte(strip_names=False), body="""
 SELECT entity, season, season_start,
-       arg_min(region, obs_date) FILTER (WHERE region IS NOT NULL) AS region,
-       arg_min(soil, obs_date) FILTER (WHERE soil IS NOT NULL) AS soil,
+       arg_min(region, {'d': obs_date, 'v': region}) FILTER (WHERE region IS NOT NULL) AS region,
+       arg_min(soil, {'d': obs_date, 'v': soil}) FILTER (WHERE soil IS NOT NULL) AS soil,
        avg(altitude) AS altitude, avg(tmax) AS tmax, avg(tmin) AS tmin, avg(tmean) AS tmean,
        avg(rh) AS rh, avg(wind) AS wind, avg(radiation) AS radiation,
        coalesce(sum(rain), 0.0) AS rain, avg(ndvi) AS ndvi,

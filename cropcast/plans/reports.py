@@ -352,7 +352,10 @@ WITH k AS (SELECT {q.strip_sql('entity')} AS site, {q.date_sql('obs_date')} AS o
                   {_F('radiation')} AS radiation, {_F('rain')} AS rain, received_at
            FROM weather_daily),
 r AS (SELECT *, row_number() OVER (PARTITION BY site, obs_date
-                 ORDER BY received_at DESC NULLS LAST, rain DESC NULLS LAST, tmax DESC NULLS LAST) AS rn,
+                 ORDER BY received_at DESC NULLS LAST, rain DESC NULLS LAST, tmax DESC NULLS LAST,
+                          tmin DESC NULLS LAST, tmean DESC NULLS LAST, rh DESC NULLS LAST,
+                          wind DESC NULLS LAST, radiation DESC NULLS LAST, altitude DESC NULLS LAST,
+                          soil DESC NULLS LAST) AS rn,
              count(*) OVER (PARTITION BY site, obs_date) AS deliveries
       FROM k WHERE obs_date IS NOT NULL)
 SELECT site, obs_date, soil, altitude, tmax, tmin, tmean, rh, wind, radiation, rain, received_at,
