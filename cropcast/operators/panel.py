@@ -137,23 +137,38 @@ def assemble_daily(weather: DataFrame, ndvi_months: DataFrame, harvest: DataFram
     return daily.select(*DAILY_COLUMNS)
 
 
-def _measure_aggs() -> list:
-    aggs = [F.avg(c).alias(c) for c in WEATHER_MEANS]
-    aggs.append(F.coalesce(F.sum("rain"), F.lit(0.0)).alias("rain"))
-    aggs.append(F.avg("ndvi").alias("ndvi"))
-    # Harvest facts of one report of the group, kept together.
-    aggs.append(F.min(F.struct("area_ha", "production_t", "yield_sc_ha")).alias("_report"))
-    return aggs
-
-
 MEASURE_COLUMNS = WEATHER_MEANS + ("rain", "ndvi", "area_ha", "production_t", "yield_sc_ha")
+REPORT = ("area_ha", "production_t", "yield_sc_ha")
+_AVERAGED = WEATHER_MEANS + ("ndvi",)
 
 
-def _rollup(daily: DataFrame, keys: list[str], extra_aggs: list | None = None,
-            lead: list[str] | None = None) -> DataFrame:
-    out = daily.groupBy(*keys).agg(*(extra_aggs or []), *_measure_aggs())
-    out = out.withColumns({c: F.col(f"_report.{c}") for c in ("area_ha", "production_t", "yield_sc_ha")})
-    return out.select(*(lead or keys), *MEASURE_COLUMNS)
+def _rollup(daily: DataFrame, keys: list[str], first_known: bool = False) -> DataFrame:
+    """Means, rain total and one harvest report per group.
+
+    Two levels: the daily rows are first reduced per (group, report[, soil,
+    region]) with hash aggregation (sums and counts, combined map-side), and
+    only that small table is reduced to the groups, where the report is
+    chosen and, for first_known, the first-known soil and region are taken
+    by their first date. No aggregate over daily rows needs a sort.
+    """
+    inner = list(keys) + list(REPORT) + (["soil", "region"] if first_known else [])
+    level1 = daily.groupBy(*inner).agg(
+        *[F.sum(c).alias(f"_s_{c}") for c in _AVERAGED],
+        *[F.count(c).alias(f"_n_{c}") for c in _AVERAGED],
+        F.sum("rain").alias("_s_rain"),
+        *([F.min("obs_date").alias("_first")] if first_known else []))
+    aggs = [F.when(F.sum(f"_n_{c}") > 0, F.sum(f"_s_{c}") / F.sum(f"_n_{c}")).alias(c) for c in _AVERAGED]
+    aggs.append(F.coalesce(F.sum("_s_rain"), F.lit(0.0)).alias("rain"))
+    # Harvest facts of one report of the group, kept together.
+    aggs.append(F.min(F.struct(*REPORT)).alias("_report"))
+    if first_known:
+        # The smallest value breaks a tie between rows of the same first date.
+        aggs += [F.min_by(c, F.when(F.col(c).isNotNull(), F.struct("_first", c))).alias(c)
+                 for c in ("region", "soil")]
+    out = level1.groupBy(*keys).agg(*aggs)
+    out = out.withColumns({c: F.col(f"_report.{c}") for c in REPORT})
+    lead = list(keys) + (["region", "soil"] if first_known else [])
+    return out.select(*lead, *MEASURE_COLUMNS)
 
 
 def rollup_monthly(daily: DataFrame) -> DataFrame:
@@ -172,8 +187,4 @@ def rollup_season(daily: DataFrame) -> DataFrame:
 def rollup_season_by_site(daily: DataFrame) -> DataFrame:
     """Season rollup on (entity, season) alone; soil and region are the first
     non-null value in date order within the group."""
-    # The smallest value breaks a tie between rows of the same first date.
-    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.struct("obs_date", c))).alias(c)
-             for c in ("region", "soil")]
-    return _rollup(daily, ["entity", "season", "season_start"], first,
-                   lead=["entity", "season", "season_start", "region", "soil"])
+    return _rollup(daily, ["entity", "season", "season_start"], first_known=True)
