@@ -34,14 +34,22 @@ def conform(df: DataFrame, rename: Mapping[str, str] | None = None,
     return df.drop(*drop) if drop else df
 
 
-def drop_empty_columns(df: DataFrame) -> DataFrame:
-    """Remove columns that are null in every row.
+def drop_empty_columns(df: DataFrame, nan_is_null: bool = True) -> DataFrame:
+    """Remove columns that are null (or NaN, when nan_is_null) in every row.
 
-    One aggregate pass computes a non-null count per column (a single row
-    reaches the driver); the projection follows from it.
+    Each column is probed with a filtered LIMIT 1 job: a column with values
+    stops at its first row group, and an all-null column is answered from
+    Parquet row-group statistics (the IS NOT NULL filter is pushed down), so
+    no job scans the table in full.
     """
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
-    keep = [c for c in df.columns if counts[c] > 0]
+    keep = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        cond = c.isNotNull()
+        if nan_is_null and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cond = cond & ~F.isnan(c)
+        if df.select(f.name).where(cond).limit(1).take(1):
+            keep.append(f.name)
     return df.select(*keep)
 
 

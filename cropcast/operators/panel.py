@@ -63,8 +63,7 @@ def clean_weather(weather: DataFrame, months=DOMAIN.season_months) -> DataFrame:
 
     The all-null test runs over every input row, before any row is dropped.
     """
-    df = nan_to_null_all(weather)
-    df = drop_empty_columns(df)
+    df = nan_to_null_all(drop_empty_columns(weather))
     df = conform(df, drop=WEATHER_POSITION_COLUMNS)
     df = df.withColumn("obs_date", parse_date("obs_date")).where(F.col("obs_date").isNotNull())
     return filter_season_months(df, "obs_date", months)

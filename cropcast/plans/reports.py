@@ -421,3 +421,47 @@ def _feature_correlations_sql() -> str:
 
 
 FEATURE_CORRELATIONS_SQL = _feature_correlations_sql()
+
+
+def site_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: reported seasons, mean yield and the linear yield trend
+    (bags per hectare per year) over all cleaned harvest reports."""
+    h = clean_yield(read_raw(spark, data_dir, "harvest_reports")).withColumn(
+        "season_start", season_start_of_label("season").cast("double"))
+    return h.groupBy("entity").agg(
+        F.count_distinct("season").alias("seasons"), F.count(F.lit(1)).alias("reports"),
+        F.avg("yield_sc_ha").alias("mean_yield"),
+        F.regr_slope("yield_sc_ha", "season_start").alias("trend_per_year"),
+        F.regr_r2("yield_sc_ha", "season_start").alias("trend_r2"))
+
+
+def season_rain_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study site and season: crop-season rain total from the daily panel,
+    the site's mean and spread over its seasons, and the standardised anomaly."""
+    from cropcast.operators.features import season_stress
+    per = season_stress(build_daily(spark, data_dir)).select(
+        "entity", "season", "season_start", "rain_total")
+    w = Window.partitionBy("entity")
+    out = per.withColumns({"site_mean": F.avg("rain_total").over(w),
+                           "site_sd": F.stddev_samp("rain_total").over(w)})
+    return out.withColumn("anomaly", F.when(F.col("site_sd") > 0, (F.col("rain_total") - F.col("site_mean"))
+                                            / F.col("site_sd")))
+
+
+SITE_YIELD_TREND_SQL = q.with_ctes(q.PREPARED_CTES, body=f"""
+SELECT entity, count(DISTINCT season) AS seasons, count(*) AS reports, avg(yield_sc_ha) AS mean_yield,
+       regr_slope(yield_sc_ha, CAST({q.label_start_sql('season')} AS DOUBLE)) AS trend_per_year,
+       regr_r2(yield_sc_ha, CAST({q.label_start_sql('season')} AS DOUBLE)) AS trend_r2
+FROM yield_prepared GROUP BY entity
+""")
+
+SEASON_RAIN_ANOMALY_SQL = q.with_ctes(q.PREPARED_CTES, q.daily_cte(), """
+per AS (SELECT entity, season, season_start, coalesce(sum(rain), 0.0) AS rain_total
+        FROM panel_daily GROUP BY entity, season, season_start)
+""", body="""
+SELECT entity, season, season_start, rain_total, avg(rain_total) OVER w AS site_mean,
+       stddev_samp(rain_total) OVER w AS site_sd,
+       CASE WHEN stddev_samp(rain_total) OVER w > 0
+            THEN (rain_total - avg(rain_total) OVER w) / stddev_samp(rain_total) OVER w END AS anomaly
+FROM per WINDOW w AS (PARTITION BY entity)
+""")

@@ -41,6 +41,8 @@ CASES = [
     (reports.run_report, reports.RUN_REPORT_SQL),
     (reports.run_history, reports.RUN_HISTORY_SQL),
     (reports.feature_correlations, reports.FEATURE_CORRELATIONS_SQL),
+    (reports.site_yield_trend, reports.SITE_YIELD_TREND_SQL),
+    (reports.season_rain_anomaly, reports.SEASON_RAIN_ANOMALY_SQL),
     (modeling.holdout_split, modeling.HOLDOUT_SPLIT_SQL),
     (modeling.scaled_features, modeling.SCALED_FEATURES_SQL),
     (modeling.category_codes, modeling.CATEGORY_CODES_SQL),
