@@ -9,6 +9,7 @@ from cropcast.operators.panel import DAILY_COLUMNS, parse_water, rollup_monthly,
 from cropcast.operators.water import yearly_water_balance
 from cropcast.plans import sql_common as q
 from cropcast.plans.panels import build_daily
+from cropcast.session import materialize
 from cropcast.sources import read_raw
 
 MONTHLY_COLUMNS = ("entity", "season", "season_start", "year", "month", "region", "soil",
@@ -26,16 +27,17 @@ EXTENDED_FEATURES = ("gdd", "vpd", *ROLLING, "drought", "ndvi_x_radiation", "ndv
 
 
 def build_features_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ft.features_daily(build_daily(spark, data_dir)).select(*DAILY_COLUMNS, *DAILY_FEATURES)
+    daily = materialize(build_daily(spark, data_dir))
+    return ft.features_daily(daily).select(*DAILY_COLUMNS, *DAILY_FEATURES)
 
 
 def build_features_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = rollup_monthly(build_daily(spark, data_dir))
+    panel = materialize(rollup_monthly(build_daily(spark, data_dir)))
     return ft.features_aggregated(panel).select(*MONTHLY_COLUMNS, *AGG_FEATURES)
 
 
 def build_features_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = rollup_season(build_daily(spark, data_dir))
+    panel = materialize(rollup_season(build_daily(spark, data_dir)))
     return ft.features_aggregated(panel).select(*SEASON_COLUMNS, *AGG_FEATURES)
 
 
@@ -69,7 +71,7 @@ def build_features_extended(spark: SparkSession, data_dir: str, grain: str) -> D
         panel, lead = rollup_monthly(daily), MONTHLY_COLUMNS
     else:
         panel, lead = rollup_season(daily), SEASON_COLUMNS
-    return ft.features_extended(panel, balance, grain).select(*lead, *EXTENDED_FEATURES)
+    return ft.features_extended(materialize(panel), balance, grain).select(*lead, *EXTENDED_FEATURES)
 
 
 def features_extended_daily(spark: SparkSession, data_dir: str) -> DataFrame:

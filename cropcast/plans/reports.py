@@ -23,6 +23,7 @@ from cropcast.functions import gdd, hot_flag, dry_flag, yield_per_area_unrounded
 from cropcast.plans import sql_common as q
 from cropcast.plans.features import build_features_monthly
 from cropcast.plans.panels import build_daily
+from cropcast.session import materialize
 from cropcast.sources import read_raw
 
 
@@ -33,7 +34,7 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and mean yield of the daily, monthly and season panels."""
-    daily = build_daily(spark, data_dir)
+    daily = materialize(build_daily(spark, data_dir))
     return (prof.table_profile(daily, "daily", 20)
             .unionByName(prof.table_profile(rollup_monthly(daily), "monthly", 19))
             .unionByName(prof.table_profile(rollup_season(daily), "season", 17)))
@@ -205,7 +206,7 @@ def synergy_panel(panel: DataFrame, grain: str) -> DataFrame:
 
 def synergy_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory correlation matrix per grain (daily, monthly, season)."""
-    daily = build_daily(spark, data_dir)
+    daily = materialize(build_daily(spark, data_dir))
     out = None
     for grain, panel in (("daily", daily), ("monthly", rollup_monthly(daily)),
                          ("season", rollup_season(daily))):

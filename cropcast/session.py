@@ -74,3 +74,14 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="cropcast")
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df):
+    """Write a DataFrame that several later branches read to the session's
+    checkpoint folder and continue from the written copy.
+
+    This cuts the lineage, so a lost executor re-reads the copy instead of
+    recomputing the joins behind it, and each branch stops re-running them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
