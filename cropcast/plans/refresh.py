@@ -43,18 +43,20 @@ def export_panels(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _stage(name: str, out_dir: str, make) -> DataFrame:
-    """Build a stage and write it to a fresh folder, then swap it in by name.
-
-    A failing stage raises StageError naming it; earlier good tables stay.
-    """
+    """Build a stage into a fresh staging folder; only when that succeeds is
+    it written over the stage's table. A failing stage raises StageError
+    naming it, and the last good table of that stage stays as it was."""
     try:
         df = make()
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        log.info("stage %s written to %s", name, path)
-        return df.sparkSession.read.parquet(path)
+        staging = scratch_path(df.sparkSession, f"stage-{name}")
+        df.write.parquet(staging)
     except Exception as exc:
         raise StageError(f"stage {name} failed: {exc}") from exc
+    spark = df.sparkSession
+    path = f"{out_dir}/{name}"
+    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    log.info("stage %s written to %s", name, path)
+    return spark.read.parquet(path)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
