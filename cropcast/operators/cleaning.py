@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +41,20 @@ def drop_empty_columns(df: DataFrame, nan_is_null: bool = True) -> DataFrame:
     Each column is probed with a filtered LIMIT 1 job: a column with values
     stops at its first row group, and an all-null column is answered from
     Parquet row-group statistics (the IS NOT NULL filter is pushed down), so
-    no job scans the table in full.
+    no job scans the table in full. The probes are independent and are
+    submitted together, so the scheduler runs them side by side.
     """
-    keep = []
-    for f in df.schema.fields:
+    def has_value(f: T.StructField) -> bool:
         c = F.col(f.name)
         cond = c.isNotNull()
         if nan_is_null and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             cond = cond & ~F.isnan(c)
-        if df.select(f.name).where(cond).limit(1).take(1):
-            keep.append(f.name)
-    return df.select(*keep)
+        return bool(df.select(f.name).where(cond).limit(1).take(1))
+
+    fields = df.schema.fields
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(fields)))) as pool:
+        found = list(pool.map(has_value, fields))
+    return df.select(*[f.name for f, ok in zip(fields, found) if ok])
 
 
 def nan_to_null_all(df: DataFrame) -> DataFrame:

@@ -38,8 +38,14 @@ def clean_ndvi(readings: DataFrame, sites: DataFrame, decimals: int = 4) -> Data
         return filter_entities(cleaned, sites)
     labels = readings.select("entity_raw").distinct().withColumn(
         "entity", recover_site_name("entity_raw"))
-    labels = filter_entities(labels, sites)
-    return readings.join(labels, "entity_raw").select(
+    named = readings.join(labels, "entity_raw")
+    # The allow-list is an inner join with the deduplicated sites on a
+    # null-safe key, not a semi-join: the optimizer would move a semi-join,
+    # or the not-null filter it infers from a plain equi-join, below the
+    # distinct, and the name pattern would then run on every reading.
+    allowed = (sites.select(F.col("entity").alias("_site"))
+               .where(F.col("_site").isNotNull()).distinct())
+    return named.join(allowed, named["entity"].eqNullSafe(allowed["_site"])).select(
         F.col("obs_date"),
         round_half_even(nan_to_null("ndvi"), decimals).alias("ndvi"),
         F.col("entity"),
