@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cropcast.config import DOMAIN
+from cropcast.operators.windows import ordered_positions
 
 
 class EmptySplitError(ValueError):
@@ -74,20 +75,21 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], train: Column | None = None
 def category_dictionary(df: DataFrame, cols: Sequence[str] = ("entity", "region", "soil"),
                         season: str | None = "season") -> DataFrame:
     """(column_name, value, code): 0-based position among sorted distinct values;
-    seasons are ordered by their start year. Ranks run over the distinct
-    dictionary, which holds one row per value, not over data rows."""
+    seasons are ordered by their start year. Positions are taken over the
+    distinct values with a range-partitioned running count, so no task holds
+    the whole dictionary."""
     parts = []
     for c in cols:
         vals = df.select(F.col(c).alias("value")).where(F.col("value").isNotNull()).distinct()
-        w = Window.orderBy("value")
-        parts.append(vals.select(F.lit(c).alias("column_name"), "value",
-                                 (F.row_number().over(w) - 1).cast("int").alias("code")))
+        coded = ordered_positions(vals, ["value"], out="code")
+        parts.append(coded.select(F.lit(c).alias("column_name"), "value",
+                                  F.col("code").cast("int").alias("code")))
     if season:
         vals = df.select(F.col(season).alias("value"), "season_start").where(
             F.col("value").isNotNull()).distinct()
-        w = Window.orderBy("season_start", "value")
-        parts.append(vals.select(F.lit(season).alias("column_name"), "value",
-                                 (F.row_number().over(w) - 1).cast("int").alias("code")))
+        coded = ordered_positions(vals, ["season_start", "value"], out="code")
+        parts.append(coded.select(F.lit(season).alias("column_name"), "value",
+                                  F.col("code").cast("int").alias("code")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -136,16 +138,17 @@ def sequence_summary(seqs: DataFrame, n_features: int, steps: int) -> DataFrame:
 def contiguous_folds(df: DataFrame, order: Sequence[str], k: int = 5, group: str = "entity") -> DataFrame:
     """0-based position in `order` and a contiguous, unshuffled fold of k.
 
-    Positions come from per-group counts and their running offsets, so the
-    only unpartitioned window runs over one row per group.
+    Positions come from per-group counts and their running offsets; the
+    offsets are range-partitioned running sums over one row per group, so
+    no task holds every group.
     """
     w = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     ranked = df.withColumn("_rn", F.row_number().over(w))
     counts = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumns({"_off": F.coalesce(F.sum("_n").over(before), F.lit(0)),
-                                 "_total": F.sum("_n").over(Window.partitionBy())})
-    pos = ranked.join(F.broadcast(counts), group).withColumn(
+    counts = ordered_positions(counts, [group], weight="_n", out="_off")
+    total = counts.agg(F.sum("_n").alias("_total"))
+    counts = counts.crossJoin(F.broadcast(total))
+    pos = ranked.join(counts, group).withColumn(
         "position", (F.col("_off") + F.col("_rn") - 1).cast("int"))
     n, p = F.col("_total"), F.col("position")
     q, r = F.floor(n / k), n % k

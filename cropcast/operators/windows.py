@@ -128,3 +128,28 @@ def running_max_chunked(df: DataFrame, key: str, order: str, exprs: dict[str, Co
     out = tagged.join(carry, [key, "_chunk"], "left")
     out = out.withColumns({n: F.greatest(F.max(f"_x_{n}").over(within), F.col(f"_c_{n}")) for n in exprs})
     return out.drop("_chunk", *[f"_x_{n}" for n in exprs], *[f"_c_{n}" for n in exprs])
+
+
+def ordered_positions(df: DataFrame, order: Sequence, weight: str | None = None,
+                      out: str = "_pos", partitions: int | None = None) -> DataFrame:
+    """Add `out`: the number of rows (or the sum of `weight`) before each row
+    in a total order over the whole table.
+
+    The rows are range-partitioned on the order, each range keeps a running
+    sum of its own rows, and a range's offset is the sum of the ranges before
+    it. The only window over the whole table therefore runs over one row per
+    range (at most `partitions` rows), never over data rows. The order must
+    be total for the positions to be repeatable.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = _order(order)
+    wt = F.col(weight) if weight else F.lit(1)
+    ranged = df.repartitionByRange(n, *cols).withColumn("_op_range", F.spark_partition_id())
+    within = Window.partitionBy("_op_range").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_op_local", F.coalesce(F.sum(wt).over(within), F.lit(0)))
+    before = Window.orderBy("_op_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_op_range").agg(F.sum(wt).alias("_op_t"))
+               .select("_op_range", F.coalesce(F.sum("_op_t").over(before), F.lit(0)).alias("_op_off")))
+    return (local.join(F.broadcast(offsets), "_op_range")
+            .withColumn(out, F.col("_op_off") + F.col("_op_local"))
+            .drop("_op_range", "_op_local", "_op_off"))

@@ -13,7 +13,9 @@ from cropcast.ml.metrics import regression_metrics
 from cropcast.operators import model_inputs as mi
 from cropcast.operators import profiling as prof
 from cropcast.operators.runlogs import latest_results, result_history
-from cropcast.operators.windows import cross_season_sums, entity_window_sums, season_bounded_sums
+from cropcast.operators.windows import (
+    cross_season_sums, entity_window_sums, ordered_positions, season_bounded_sums,
+)
 
 
 def one(spark, expr, value, schema):
@@ -135,6 +137,37 @@ def test_minmax_and_codes(spark):
     assert coded[None] == -1
 
 
+def test_ordered_positions_match_a_sort(spark):
+    import random
+    rnd = random.Random(7)
+    rows = [(f"k{rnd.randrange(10**6):06d}-{i}", rnd.randrange(1, 9)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, w int")
+    ordered = sorted(rows)
+    for parts in (1, 3, 16):
+        got = {r["k"]: r["p"] for r in ordered_positions(df, ["k"], out="p", partitions=parts).collect()}
+        assert got == {k: i for i, (k, _) in enumerate(ordered)}
+        got = {r["k"]: r["p"] for r in ordered_positions(df, ["k"], weight="w", out="p",
+                                                         partitions=parts).collect()}
+        running, expected = 0, {}
+        for k, w in ordered:
+            expected[k] = running
+            running += w
+        assert got == expected
+    assert ordered_positions(df.limit(0), ["k"], out="p").count() == 0
+
+
+def test_contiguous_folds_follow_global_order(spark):
+    rows = [(e, s) for e in ("b", "a", "c") for s in range(7)]
+    df = spark.createDataFrame(rows, "entity string, s int")
+    got = sorted((r["entity"], r["s"], r["position"], r["fold"])
+                 for r in mi.contiguous_folds(df, ["s"], k=4).collect())
+    # 21 rows in (entity, s) order; folds of sizes 6, 5, 5, 5.
+    order = sorted(rows)
+    sizes = [6, 5, 5, 5]
+    folds = [f for f, n in enumerate(sizes) for _ in range(n)]
+    assert got == sorted((e, s, i, folds[i]) for i, (e, s) in enumerate(order))
+
+
 def test_sequences_cut_pad_and_summaries(spark):
     df = spark.createDataFrame([("a", 1, [0.5]), ("a", 2, [1.0])], "k string, o int, x array<double>")
     s = mi.build_sequences(df, ["k"], ["o"], "x", 4, 1).first()
