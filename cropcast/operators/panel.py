@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropcast.config import DOMAIN, WEATHER_MEANS
+from cropcast.session import broadcast_limit, materialize
 from cropcast.functions import (
     crop_et, nan_to_null, parse_date, parse_decimal, recover_site_name,
     round_half_even, season_label, season_start_of_date, site_key, strip_ws,
@@ -24,32 +25,33 @@ def clean_ndvi(readings: DataFrame, sites: DataFrame, decimals: int = 4) -> Data
     """Site name recovered from the layer label, study sites only, value
     rounded half-to-even. Readings are neither averaged nor deduplicated.
 
-    Names are recovered once per distinct label (a tile has thousands of
-    readings but one label), and the label dictionary, filtered to study
-    sites, is joined back; at run time the planner broadcasts it when its
-    measured size allows. A stream is cleaned row by row instead.
+    A tile has thousands of readings but one label, so names are recovered
+    once per distinct label: the label dictionary is written to the
+    checkpoint folder and measured, and when it fits under the session's
+    broadcast threshold it is broadcast to the scan of the readings. A
+    dictionary too large to broadcast would need a shuffle of every reading
+    to be joined, which costs more than the pattern, so names are then
+    recovered row by row on the scan. A stream is cleaned row by row too.
     """
+    rounded = round_half_even(nan_to_null("ndvi"), decimals).alias("ndvi")
     if readings.isStreaming:
-        cleaned = readings.select(
-            F.col("obs_date"),
-            round_half_even(nan_to_null("ndvi"), decimals).alias("ndvi"),
-            recover_site_name("entity_raw").alias("entity"),
-        )
-        return filter_entities(cleaned, sites)
-    labels = readings.select("entity_raw").distinct().withColumn(
-        "entity", recover_site_name("entity_raw"))
-    named = readings.join(labels, "entity_raw")
+        named = readings.withColumn("entity", recover_site_name("entity_raw"))
+    else:
+        labels = materialize(readings.select("entity_raw").distinct().withColumn(
+            "entity", recover_site_name("entity_raw")))
+        size = labels.agg(F.sum(F.octet_length("entity_raw") + F.octet_length("entity") + 32)).first()[0]
+        limit = broadcast_limit(readings.sparkSession)
+        if limit >= 0 and (size or 0) <= limit:
+            named = readings.join(F.broadcast(labels), "entity_raw")
+        else:
+            named = readings.withColumn("entity", recover_site_name("entity_raw"))
     # The allow-list is an inner join with the deduplicated sites on a
-    # null-safe key, not a semi-join: the optimizer would move a semi-join,
-    # or the not-null filter it infers from a plain equi-join, below the
-    # distinct, and the name pattern would then run on every reading.
+    # null-safe key; the planner broadcasts the sites when their measured
+    # size allows.
     allowed = (sites.select(F.col("entity").alias("_site"))
                .where(F.col("_site").isNotNull()).distinct())
     return named.join(allowed, named["entity"].eqNullSafe(allowed["_site"])).select(
-        F.col("obs_date"),
-        round_half_even(nan_to_null("ndvi"), decimals).alias("ndvi"),
-        F.col("entity"),
-    )
+        F.col("obs_date"), rounded, F.col("entity"))
 
 
 def clean_yield(reports: DataFrame) -> DataFrame:

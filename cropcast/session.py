@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -23,6 +24,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Parquet files are about 5-10 times smaller than their rows in
+        # memory. The planner sizes scans by file size, so without this a
+        # fact table whose files look small would be broadcast whole.
+        .config("spark.sql.sources.fileCompressionFactor", "8")
     )
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
@@ -85,3 +90,16 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast-join threshold in bytes; -1 when broadcasting is off."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
+    m = re.fullmatch(r"(-?[0-9]+)\s*([a-z]*)", text)
+    if not m or m.group(2) not in _SIZE_UNITS or int(m.group(1)) < 0:
+        return -1
+    return int(m.group(1)) * _SIZE_UNITS[m.group(2)]

@@ -233,3 +233,42 @@ def test_distinct_profile(spark):
     out = {r["column_name"]: r for r in prof.distinct_profile(df).collect()}
     assert out["s"]["nulls"] == 1 and out["s"]["distinct_approx"] == 2
     assert out["v"]["nulls"] == 1 and out["v"]["distinct_approx"] == 2
+
+
+def test_ndvi_names_agree_with_and_without_broadcast(spark):
+    from cropcast.operators.panel import clean_ndvi
+    from cropcast.session import broadcast_limit
+    readings = spark.createDataFrame([
+        ("2020-01-01", 0.123456, "src — l_unida_Vila_Nova_3_1"),
+        ("2020-01-06", float("nan"), "src — l_unida_Vila_Nova_3_1"),
+        ("2020-01-06", 0.5, "  Rio Azul "),
+        ("2020-01-06", 0.7, "src — l_unida_Elsewhere_9_1"),
+        ("2020-01-11", 0.2, None),
+    ], "obs_date string, ndvi double, entity_raw string")
+    sites = spark.createDataFrame([("Vila Nova",), ("Rio Azul",), (None,)], "entity string")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        assert broadcast_limit(spark) > 0
+        dictionary = sorted(clean_ndvi(readings, sites).collect(), key=str)
+        spark.conf.set(key, "-1")
+        assert broadcast_limit(spark) == -1
+        row_by_row = sorted(clean_ndvi(readings, sites).collect(), key=str)
+    finally:
+        spark.conf.set(key, before)
+    assert dictionary == row_by_row
+    assert sorted((r["entity"], r["ndvi"]) for r in dictionary if r["ndvi"] is not None) == [
+        ("Rio Azul", 0.5), ("Vila Nova", 0.1235)]
+    assert len(dictionary) == 3
+
+
+@pytest.mark.parametrize("text,expected", [("10485760b", 10485760), ("10MB", 10 << 20), ("-1", -1), ("2g", 2 << 30)])
+def test_broadcast_limit_reads_size_strings(spark, text, expected):
+    from cropcast.session import broadcast_limit
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, text)
+        assert broadcast_limit(spark) == expected
+    finally:
+        spark.conf.set(key, before)
