@@ -22,10 +22,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same Unicode White_Space characters as WHITESPACE_CLASS, as one string.
+WHITESPACE_CHARS = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    ws = WHITESPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    """Remove leading and trailing Unicode white space (a character-set trim,
+    no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def recover_site_name(c) -> Column:
