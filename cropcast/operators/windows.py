@@ -15,14 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Window sums run in fixed-point decimal so that the result does not depend on
-# the order in which an engine adds the frame's values; thresholds on the
-# sums (such as a drought limit) then flip at the same place everywhere.
+# Window sums run in fixed point so that the result does not depend on the
+# order in which an engine adds the frame's values; thresholds on the sums
+# (such as a drought limit) then flip at the same place everywhere. Each value
+# is rounded once to 10 decimals and held as an exact count of 1e-10 units in
+# a long, so frames add longs instead of wide decimals. A frame total must stay
+# below about 9e8 in the value's own unit.
 EXACT = "decimal(30,10)"
+_UNITS = 10 ** 10
 
 
 def _exact(expr: Column) -> Column:
-    return expr.cast(EXACT)
+    return (expr.cast(EXACT) * F.lit(_UNITS)).cast("long")
+
+
+def _unscale(total: Column) -> Column:
+    return total.cast("double") / F.lit(float(_UNITS))
 
 
 def _order(cols: Sequence) -> list[Column]:
@@ -40,7 +48,7 @@ def season_bounded_sums(df: DataFrame, partition: Sequence[str], order: Sequence
     out = {}
     for name, (expr, n, min_rows) in sums.items():
         frame = base.rowsBetween(-(n - 1), 0)
-        total = F.sum(_exact(expr)).over(frame).cast("double")
+        total = _unscale(F.sum(_exact(expr)).over(frame))
         if min_rows > 1:
             total = F.when(F.count(F.lit(1)).over(frame) >= min_rows, total)
         out[name] = total
@@ -80,7 +88,7 @@ def cross_season_sums(df: DataFrame, entity: str, season: str, order: Sequence,
     stacked = own.unionByName(context, allowMissingColumns=True)
 
     base = Window.partitionBy(entity, "_bucket").orderBy("_g")
-    out = {name: F.sum(f"_v_{name}").over(base.rowsBetween(-(n - 1), 0)).cast("double")
+    out = {name: _unscale(F.sum(f"_v_{name}").over(base.rowsBetween(-(n - 1), 0)))
            for name, (_, n) in sums.items()}
     result = stacked.withColumns(out).where(~F.col("_ctx"))
     return result.select(*cols, *out.keys())
@@ -90,7 +98,7 @@ def entity_window_sums(df: DataFrame, entity: str, order: Sequence,
                        sums: dict[str, tuple[Column, int]]) -> DataFrame:
     """The plain per-entity form of cross_season_sums, for small tables."""
     base = Window.partitionBy(entity).orderBy(*_order(order))
-    return df.withColumns({name: F.sum(_exact(expr)).over(base.rowsBetween(-(n - 1), 0)).cast("double")
+    return df.withColumns({name: _unscale(F.sum(_exact(expr)).over(base.rowsBetween(-(n - 1), 0)))
                            for name, (expr, n) in sums.items()})
 
 
