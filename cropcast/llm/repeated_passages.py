@@ -193,8 +193,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Matches never cross texts, and are judged on the texts as they came. What a
     text loses depends on its bytes alone, so equal texts share one entry.
 
-    Replaces text by kept (the bytes that are left, which may open or end within
-    a character), n_bytes, n_removed and n_spans (runs of removed bytes). A null
+    Replaces text by kept (the bytes that are left, where a cut may fall within a
+    character; `whole_text` drops such bytes), n_bytes, n_removed and n_spans (runs of removed bytes). A null
     text is empty; a repeated row loses everything if it has `length` bytes.
     """
     ship_package(docs.sparkSession)
@@ -208,6 +208,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return marked.mapInArrow(_cut(length, columns), schema)
 
 
+def whole_text(docs: DataFrame, column: str = "kept") -> DataFrame:
+    """Turn a column of UTF-8 bytes into text, leaving out the rests of cut characters."""
+    schema = docs.withColumn(column, F.lit("")).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(column)
+            texts = [None if b is None else b.decode("utf-8", "ignore") for b in batch.column(at).to_pylist()]
+            yield batch.set_column(at, column, pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(run, schema)
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeated passages, with a checksum of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -136,7 +136,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(counts.astype(np.int64))], names=["gram", "group", "n"])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, keep_text: bool = False) -> DataFrame:
     """Probability that each text is toxic.
 
     `docs` has doc_id and text; `labels` has doc_id and toxic (0, 1 or null) for
@@ -148,7 +148,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     by the sample, so they are sent to every task, and all whole texts are
     scored where they are read, without a shuffle.
 
-    Adds score (0 to 1) to the columns of `docs`, without text. Null and empty
+    Adds score (0 to 1) to the columns of `docs`, without text unless `keep_text`. Null and empty
     texts get the score of a text that speaks for neither class. Repeated rows
     are scored one by one. If a class has no labelled text, every score is the
     share of toxic labels.
@@ -189,7 +189,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         for batch in batches:
             texts = batch.column("text")
             score = final.value.compare(texts) if final.value else np.zeros(len(texts))
-            kept = [i for i, name in enumerate(batch.schema.names) if name != "text"]
+            kept = [i for i, name in enumerate(batch.schema.names) if keep_text or name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(score)],
                                              names=[*(batch.schema.names[i] for i in kept), "score"])
 
@@ -201,8 +201,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         weight = np.where(label == 1, share / label.mean(), (1 - share) / (1 - label.mean()))
         fitted = _fit_curve(trial["score"].to_numpy(), label, weight)
         slope, offset = fitted if fitted[0] > 0 else (slope, offset)
-    texts = docs.select(*(c for c in docs.columns if c not in ("text", "score")), "text")
-    scored = texts.mapInArrow(compare, texts.drop("text").withColumn("score", F.lit(0.0)).schema)
+    texts = docs.drop("score")
+    kept = texts if keep_text else texts.drop("text")
+    scored = texts.mapInArrow(compare, kept.withColumn("score", F.lit(0.0)).schema)
     return scored.withColumn("score", 1 / (1 + F.exp(-(F.col("score") * slope + offset))))
 
 
