@@ -129,8 +129,11 @@ def assemble_daily(weather: DataFrame, ndvi_months: DataFrame, harvest: DataFram
     weather is cleaned weather, ndvi_months the monthly means, harvest the
     cleaned reports. Both joins are equi-joins whose build side shrinks to
     months and seasons; the planner broadcasts them while their measured
-    size allows and falls back to a sort-merge join beyond it.
+    size allows and falls back to a sort-merge join beyond it. A measure
+    that cleaning dropped because no row has it comes back as null.
     """
+    weather = weather.withColumns({c: F.lit(None).cast("double") for c in (*WEATHER_MEANS, "rain")
+                                   if c not in weather.columns})
     if strip_weather_names:
         weather = weather.withColumn("entity", strip_ws("entity"))
     weather = with_season(filter_entities(weather, sites))

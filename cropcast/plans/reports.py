@@ -11,10 +11,11 @@ from cropcast.functions import (
     season_start_of_label, strip_ws, vpd,
 )
 from cropcast.operators import profiling as prof
+from cropcast.operators.cleaning import filter_entities, filter_season_months
 from cropcast.operators.features import add_products, daily_order
 from cropcast.operators.merge import merge_days
 from cropcast.operators.panel import (
-    clean_ndvi, clean_weather, clean_yield, rollup_monthly, rollup_season,
+    clean_ndvi, clean_weather, clean_yield, rollup_monthly, rollup_season, with_season,
 )
 from cropcast.operators.quality import harvest_rules, split_valid, weather_rules
 from cropcast.operators.runlogs import latest_results, result_history
@@ -104,17 +105,19 @@ def site_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_report(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
     """Per site and month: rows, late rows, longest delay and redelivered rows.
 
-    Rows are first reduced per (site, day), then per (site, month), both as
-    partial aggregates before their shuffles.
+    Days and delays are counted in UTC, whatever the session's time zone. Rows
+    are first reduced per (site, day), then per (site, month), both as partial
+    aggregates before their shuffles.
     """
     w = read_raw(spark, data_dir, "weather_daily").select(
         strip_ws("entity").alias("site"), parse_date("obs_date").alias("obs_date"), "received_at"
     ).where(F.col("obs_date").isNotNull())
-    deadline = F.col("obs_date").cast("timestamp") + F.make_dt_interval(F.lit(late_days))
+    day = 86_400_000_000
+    received, observed = F.unix_micros(F.col("received_at").cast("timestamp")), F.unix_date("obs_date")
     per_day = w.groupBy("site", "obs_date").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("received_at") > deadline, 1)).alias("late"),
-        F.max(F.datediff(F.to_date("received_at"), F.col("obs_date"))).alias("delay"))
+        F.count(F.when(received > (observed + late_days) * F.lit(day), 1)).alias("late"),
+        F.max(F.floor(received / day) - observed).alias("delay"))
     return per_day.groupBy("site", F.year("obs_date").alias("year"),
                            F.month("obs_date").alias("month")).agg(
         F.sum("n").alias("rows"), F.sum("late").alias("late_rows"),
@@ -322,7 +325,7 @@ SELECT season, entity, region, area_ha, production_text, reasons FROM (
                 AND CAST(substring(season, 4, 2) AS INTEGER)
                     = (CAST(substring(season, 1, 2) AS INTEGER) + 1) % 100, false)
            THEN 'bad_season' END,
-      CASE WHEN entity IS NULL OR entity <> {q.strip_sql('entity')} OR {q.strip_sql('entity')} = ''
+      CASE WHEN entity IS NULL OR entity <> {q.strip_sql('entity')}
                 OR entity <> nfc_normalize(entity) THEN 'bad_name' END,
       CASE WHEN region IS NULL THEN 'missing_region' END], lambda x: x IS NOT NULL) AS reasons
   FROM harvest_reports) t
@@ -437,11 +440,13 @@ def site_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_rain_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per study site and season: crop-season rain total from the daily panel,
-    the site's mean and spread over its seasons, and the standardised anomaly."""
-    from cropcast.operators.features import season_stress
-    per = season_stress(build_daily(spark, data_dir)).select(
-        "entity", "season", "season_start", "rain_total")
+    """Per study site and season: rain of the crop months, each day counted once
+    by its latest delivery, the site's mean and spread over its seasons, and the
+    standardised anomaly."""
+    days = merge_days(None, read_raw(spark, data_dir, "weather_daily")).withColumnRenamed("site", "entity")
+    days = filter_season_months(filter_entities(days, read_raw(spark, data_dir, "study_sites")))
+    per = with_season(days).groupBy("entity", "season", "season_start").agg(
+        F.coalesce(F.sum("rain"), F.lit(0.0)).alias("rain_total"))
     w = Window.partitionBy("entity")
     out = per.withColumns({"site_mean": F.avg("rain_total").over(w),
                            "site_sd": F.stddev_samp("rain_total").over(w)})
@@ -456,13 +461,17 @@ SELECT entity, count(DISTINCT season) AS seasons, count(*) AS reports, avg(yield
 FROM yield_prepared GROUP BY entity
 """)
 
-SEASON_RAIN_ANOMALY_SQL = q.with_ctes(q.PREPARED_CTES, q.daily_cte(), """
-per AS (SELECT entity, season, season_start, coalesce(sum(rain), 0.0) AS rain_total
-        FROM panel_daily GROUP BY entity, season, season_start)
-""", body="""
+SEASON_RAIN_ANOMALY_SQL = f"""
+WITH days AS ({UPSERT_WEATHER_DAYS_SQL}),
+started AS (SELECT site AS entity, rain, year(obs_date) - CAST(month(obs_date) < 9 AS INT) AS season_start
+            FROM days WHERE month(obs_date) NOT BETWEEN 4 AND 8 AND site IN (SELECT entity FROM study_sites)),
+per AS (SELECT entity, printf('%02d/%02d', season_start % 100, (season_start + 1) % 100) AS season, season_start,
+               coalesce(sum(rain), 0.0) AS rain_total
+        FROM started GROUP BY entity, season_start)
+""" + """
 SELECT entity, season, season_start, rain_total, avg(rain_total) OVER w AS site_mean,
        stddev_samp(rain_total) OVER w AS site_sd,
        CASE WHEN stddev_samp(rain_total) OVER w > 0
             THEN (rain_total - avg(rain_total) OVER w) / stddev_samp(rain_total) OVER w END AS anomaly
 FROM per WINDOW w AS (PARTITION BY entity)
-""")
+"""

@@ -37,12 +37,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    When the setting is absent (a local session, a test), a fresh folder
-    under the system temp directory is made and registered, so later calls
-    in the same session agree.
+    When a local session lacks the setting, a fresh folder under the system
+    temp directory is made and registered, so later calls in the same session
+    agree. On a cluster the machines would not share such a folder, so the
+    setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="cropcast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
