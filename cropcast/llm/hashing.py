@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 21
+#: Bytes of text that are spread out at a time; each takes up to 100 bytes of memory meanwhile.
+PIECE = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(4096, 0x5851F42D4C957F2D, np.uint64))
 _FAR_POWERS = np.cumprod(np.full(1 << 17, 0x2545F4914F6CDD1D, np.uint64))
