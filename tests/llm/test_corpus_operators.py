@@ -54,23 +54,41 @@ def spaced(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lower)
 
 
-@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
-def test_similar_texts_match_all_pairs(docs, texts, words, percent):
+def linked_texts(texts, words: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Size of each text's set and the smallest id of its group, from all pairs."""
     sets = {}
     for i, text in texts:
         w = spaced(text)
         sets[i] = {tuple(w[j:j + words]) for j in range(len(w) - words + 1)} or ({tuple(w)} if w else set())
-    root = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in range(a):
-                common = len(sets[a] & sets[b])
-                if common and 100 * common >= percent * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
-        if all(root[root[i]] == root[i] for i in root):
-            break
+    links = [(a, b) for a in sets for b in range(a)
+             if (common := len(sets[a] & sets[b])) and 100 * common >= percent * len(sets[a] | sets[b])]
+    root, before = {i: i for i in sets}, None
+    while root != before:
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
+def test_similar_texts_match_all_pairs(docs, texts, words, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.group_similar(docs, words, percent).collect()}
-    assert got == {i: (len(sets[i]), root[i]) for i in sets}
+    assert got == linked_texts(texts, words, percent)
+
+
+def test_large_groups_of_near_copies_keep_every_link(spark):
+    rng = random.Random(5)
+    base = prose(rng, 150)
+    copies = [edited(rng, base, n % 12) for n in range(240)]
+    distant = edited(rng, base, 11)
+    copies += [edited(rng, distant, 1 + n % 2) for n in range(20)]
+    rng.shuffle(copies)
+    rows = list(enumerate(copies))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.group_similar(
+        spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()}
+    expected = linked_texts(rows, 3, 90)
+    assert got == expected
+    assert len({group for _, group in expected.values()}) > 10
 
 
 def test_repeated_passages_match_all_substrings(docs, texts):
