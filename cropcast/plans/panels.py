@@ -60,7 +60,9 @@ def site_season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     nread = (ndvi.withColumn("season_start", season_start_of_date("d"))
              .groupBy("entity", "season_start").agg(F.count(F.lit(1)).alias("ndvi_readings")))
     harvest = filter_entities(clean_yield(read_raw(spark, data_dir, "harvest_reports")), sites)
+    # A label whose years do not follow each other names no season.
     hrep = (harvest.withColumn("season_start", season_start_of_label("season"))
+            .where(F.col("season") == season_label("season_start"))
             .groupBy("entity", "season_start").agg(F.count(F.lit(1)).alias("harvest_reports")))
     counts = (wdays.join(nread, ["entity", "season_start"], "full")
               .join(hrep, ["entity", "season_start"], "full")

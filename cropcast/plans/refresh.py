@@ -60,10 +60,10 @@ def _stage(name: str, out_dir: str, make) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 with_forecasts: bool = False) -> DataFrame:
+                 with_forecasts: bool = True) -> DataFrame:
     """Run every stage in order from the raw tables, writing each stage's
-    table; returns the season panel of this run. Forecast stages run when
-    with_forecasts is set (they are the long part of a refresh)."""
+    table; returns the season panel of this run. Forecasts are by far the
+    longest part; with_forecasts=False leaves them out."""
     out_dir = out_dir or scratch_path(spark, "refresh")
     j = (spark, data_dir)
     _stage("prepare_ndvi", out_dir, lambda: prepare.prepare_ndvi(*j))
