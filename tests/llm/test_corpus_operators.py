@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cropcast.llm import (
     decontamination, language_model, mixing, preferences, repeated_passages, similar_texts, similar_vectors,
     token_counts, toxicity, url_filters,
@@ -91,6 +92,18 @@ def test_large_groups_of_near_copies_keep_every_link(spark):
     assert len({group for _, group in expected.values()}) > 10
 
 
+def test_one_row_of_repeated_documents_keeps_its_text(spark):
+    rng = random.Random(7)
+    twice, unnamed, lone, other = (prose(rng, 120) for _ in range(4))
+    rows = [(1, twice), (1, twice), (2, unnamed), (None, unnamed), (None, lone), (None, lone), (3, edited(rng, twice, 1)),
+            (3, other), (4, None), (5, None), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    cut = corpus_pipeline.cut_shared_passages(spark, kept, "")
+    assert Counter((r.doc_id, r.text or "") for r in cut.collect()) == Counter(
+        [(1, twice), (2, unnamed), (None, lone), (3, other), (4, ""), (5, ""), (6, "")])
+
+
 def test_repeated_passages_match_all_substrings(docs, texts):
     length = 400
     data = {i: (t or "").encode() for i, t in texts}
