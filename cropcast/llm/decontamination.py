@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcast.llm.support import join_sized, lower_ascii, read_table
-
-#: Which of the next words count (1) and which may differ (0). The three masks
-#: ignore different places, so one or two substituted words spoil few of them.
-MASKS = ("1101101011", "1110010111", "1011101101")
+from cropcast.session import materialize
+
+#: Which of the next words count (1) and which may differ (0), by the least number
+#: of words of the items they are for. Wherever the words stand that may differ (two
+#: of 13, two of 10, one of 8), one mask at least fits between them at some place.
+MASKS = {13: ("11110111", "1110110011", "11010010111"),
+         10: ("111011", "1101011", "1110011"),
+         8: ("111111", "1101111", "1111011")}
 CHUNK = 512
 MIN_WORDS = 8
 WINDOW = 13
@@ -38,14 +43,14 @@ def _seeds(rows: DataFrame, keys: Sequence[str], masks: Sequence[str]) -> DataFr
     shifted = [F.slice("part", i + 1, CHUNK).alias(f"w{i}") for i in range(span)]
     windows = chunks.select(*keys, "first", F.posexplode(F.arrays_zip(*shifted)).alias("i", "w"))
     seeds = []
-    for n, mask in enumerate(masks):
+    for mask in masks:
         kept = [F.col(f"w.w{i}") for i, bit in enumerate(mask) if bit == "1"]
-        seeds.append(F.when(F.col(f"w.w{len(mask) - 1}").isNotNull(), F.xxhash64(F.lit(n), *kept)))
+        seeds.append(F.when(F.col(f"w.w{len(mask) - 1}").isNotNull(), F.xxhash64(F.lit(int(mask, 2)), *kept)))
     return (windows.select(*keys, (F.col("first") + F.col("i")).alias("at"), F.explode(F.array(*seeds)).alias("seed"))
             .filter("seed is not null"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, masks: Sequence[str] = MASKS,
+def find_leaks(docs: DataFrame, items: DataFrame, masks: Mapping[int, Sequence[str]] = MASKS,
                min_words: int = MIN_WORDS, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
@@ -54,7 +59,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, masks: Sequence[str] = MASKS,
     places. Equal hashes name an alignment of a document and an item; around it
     the item's words are compared with the document's, one by one. The item
     leaks when at least `min_share` of `window` successive words agree, or of all
-    its words if it has fewer.
+    its words if it has fewer. Short items have masks of their own, which are
+    looked up only if there are such items. MASKS miss no leak under the default
+    `window` and `min_share`; other values need other masks.
 
     Returns (doc_id, item_id, n_words, n_equal), one row for each document and
     item that leaks there, with the item's number of words and how many agree.
@@ -64,11 +71,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, masks: Sequence[str] = MASKS,
     texts = docs.select("doc_id", "text").filter("text is not null").withColumn("row", F.xxhash64("doc_id", "text"))
     worded = items.filter("text is not null").select("item_id", _words(F.col("text")).alias("words"))
     worded = worded.filter(F.size("words") >= min_words).distinct()
-    asked = _seeds(worded, ["item_id"], masks).withColumnRenamed("at", "item_at").distinct()
-    found = _seeds(texts.select("row", _words(F.col("text")).alias("words")), ["row"], masks)
+    least = F.lit(min(masks))
+    for length in sorted(masks):
+        least = F.when(F.size("words") >= length, length).otherwise(least)
+    worded = materialize(worded.withColumn("least", least))
+    used = sorted(row.least for row in worded.select("least").distinct().collect()) or [max(masks)]
+    asked = reduce(DataFrame.union, [_seeds(worded.filter(F.col("least") == n), ["item_id"], masks[n]) for n in used])
+    asked = asked.withColumnRenamed("at", "item_at").distinct()
+    found = _seeds(texts.select("row", _words(F.col("text")).alias("words")), ["row"],
+                   list(dict.fromkeys(mask for n in used for mask in masks[n])))
     aligned = (join_sized(found, asked, "seed", "inner")
                .select("row", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
-    aligned = aligned.join(worded.withColumnRenamed("words", "item_words"), "item_id")
+    aligned = aligned.join(worded.select("item_id", F.col("words").alias("item_words")), "item_id")
 
     text = texts.select("doc_id", "row", "text")
     checked = join_sized(text, aligned, "row", "inner").withColumn("words", _words(F.col("text")))

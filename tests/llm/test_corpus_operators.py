@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -180,6 +181,20 @@ def test_benchmark_leaks_tolerate_changed_words(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 9, 30, 28), (5, 9, 30, 30)]
 
 
+def test_benchmark_leaks_are_found_wherever_words_changed(spark):
+    rng = random.Random(11)
+    items, rows = [], []
+    for size, changes in ((8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (13, 2), (20, 2)):
+        item = [f"i{size}x{n}" for n in range(size)]
+        items.append((size, " ".join(item)))
+        for places in combinations(range(min(size, 13)), changes):
+            quote = ["other" if n in places else word for n, word in enumerate(item[:13])]
+            rows.append((size * 1000 + len(rows), f"{prose(rng, 15)} {' '.join(quote)} {prose(rng, 15)}"))
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i // 1000) for i, _ in rows]
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 16))
