@@ -47,16 +47,19 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Edges (a, b) from each page's url to the address it stands for.
+    """Edges (a, b) from each page's url to the addresses it stands for.
 
-    These are redirects by a refresh tag, canonical-link tags, and the url's own
-    plain form: without scheme, fragment, tracking parameters, closing slash or
-    `.html`. Root-relative targets get the page's own host.
+    These are the targets of redirects by a refresh tag and of canonical-link
+    tags. The url and its targets also lead to their plain forms: without scheme,
+    fragment, tracking parameters, closing slash or `.html`. Targets without a
+    host get the page's own, those without a scheme the page's scheme.
     """
     def target(tag: str, inside: str) -> Column:
         link = F.regexp_extract(F.regexp_extract("html", tag, 0), inside, 1)
         root = F.regexp_extract("url", r"^[^:]*://[^/?#]*", 0)
-        return F.when(link.startswith("/"), F.concat(root, link)).when(link.contains("://"), link)
+        scheme = F.regexp_extract("url", r"^[^:]*:", 0)
+        return (F.when(link.startswith("//"), F.concat(scheme, link)).when(link.startswith("/"), F.concat(root, link))
+                .when(link.contains("://"), link))
 
     refresh = target(r"(?i)<meta\b[^>]*http-equiv=[\"']?refresh[^>]*>", r"(?i)url=[\"']?([^\"'>\s]+)")
     canonical = target(r"(?i)<link\b[^>]*rel=[\"']?canonical[^>]*>", r"(?i)href=[\"']?([^\"'>\s]+)")
@@ -66,7 +69,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     query = F.regexp_replace(F.regexp_extract("to", r"\?([^#]*)", 1), r"(^|&)(utm_[a-z]+|ref)=[^&]*", "")
     page = F.regexp_replace(url_path(F.col("to")), r"(/|\.html?)$", "")
     plain = F.concat(url_host(F.col("to")), page, F.lit("?"), F.ltrim(query, F.lit("&")))
-    return linked.select(F.col("url").alias("a"), plain.alias("b"))
+    edges = F.array(F.struct(F.col("url").alias("a"), F.col("to").alias("b")),
+                    F.struct(F.col("to").alias("a"), plain.alias("b")))
+    return linked.select(F.inline(edges)).filter("a <> b")
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
@@ -76,16 +81,18 @@ def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     the addresses it is connected with over `links` (a, b), at any distance:
     allow if any of them has an allow rule, else block if any has a block rule,
     else allow. The components are found by star contraction; no group of
-    aliases is ever gathered in one place.
+    aliases is ever gathered in one place. Rules are matched against every
+    address in `links` that has a `://`, also those that are no page here.
 
     `pages` has page_id and url. Returns page_id, host, path, rule and verdict,
     one row for each row of `pages`. A url that is null or has no `://` has an
     empty host and path, no rule, and its aliases' verdict.
     """
-    urls = (pages.select("url").filter("url is not null").distinct()
+    groups = connected_components(links).withColumnRenamed("node", "url")
+    urls = (pages.select("url").union(groups.select("url").filter(F.col("url").contains("://")))
+            .filter("url is not null").distinct()
             .withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url"))))
     ruled = match_rules(urls, rules)
-    groups = connected_components(links).withColumnRenamed("node", "url")
     verdicts = (groups.join(ruled, "url").groupBy("component")
                 .agg(F.max(F.col("verdict") == "allow").alias("allowed")))
     shared = groups.join(verdicts, "component").select("url", "allowed")

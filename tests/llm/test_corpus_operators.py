@@ -234,6 +234,19 @@ def test_url_verdicts_follow_links(spark):
                    6: ("", "", None, "allow"), 7: ("e.com", "/3", None, "allow")}
 
 
+def test_url_rules_hold_for_link_targets_outside_the_table(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    canonical = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame(
+        [(1, "http://a.com/1", refresh.format("http://b.net/x/")), (2, "http://a.com/2", canonical.format("//b.net/y")),
+         (3, "http://a.com/3", canonical.format("/4")), (4, "http://a.com/5", refresh.format("http://c.com/de/")),
+         (5, "http://c.com/de?ref=1", "")], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("net", "/", "block"), ("c.com", "/de/", "block")], "host string, path string, verdict string")
+    got = {r.page_id: (r.rule, r.verdict)
+           for r in url_filters.judge_pages(pages, rules, url_filters.page_links(pages)).collect()}
+    assert got == {1: (None, "block"), 2: (None, "block"), 3: (None, "allow"), 4: (None, "block"), 5: (None, "block")}
+
+
 def test_preferences_share_one_prompt(spark):
     # Conversations made up for the test.
     turns = [(1, s, 0, "user", "Hi") for s in ("chosen", "rejected", "chosen")]
