@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcast.llm.hashing import PIECE, mix, text_bytes
+from cropcast.llm.hashing import PIECE, SPACED, mix, text_bytes
 from cropcast.llm.support import join_sized, read_table
 from cropcast.session import materialize, ship_package
 
@@ -156,6 +156,51 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return sorted_runs.filter("copies > 1").select("text_key", "first", "n").union(found)
 
 
+def _short_windows(length: int, words: int):
+    """Each run of `words` words under `length` bytes: its text, first byte, size and hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes(batch.column("text"))
+            keys = batch.column("text_key").to_numpy(zero_copy_only=False)
+            for start in range(int(bounds[0]), int(bounds[-1]), PIECE):
+                stop = min(start + PIECE, int(bounds[-1]))
+                # One byte before the piece tells whether a word goes on there.
+                before = min(1, start - int(bounds[0]))
+                piece = data[start - before:min(stop + length, int(bounds[-1]))]
+                inside = SPACED[piece] != 0
+                edges = bounds[(bounds > start - before) & (bounds < start - before + len(piece))] - start + before
+                opens, closes = inside.copy(), inside.copy()
+                opens[1:] &= ~inside[:-1]
+                closes[:-1] &= ~inside[1:]
+                opens[edges] = inside[edges]
+                closes[edges - 1] = inside[edges - 1]
+                first, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+                first, end = first[:max(0, len(first) - words + 1)], end[words - 1:]
+                text = np.searchsorted(bounds, first + start - before, "right") - 1
+                short = ((end - first < length) & (first >= before) & (first < stop - start + before)
+                         & (end + start - before <= bounds[text + 1]))
+                first, end, text = first[short], end[short], text[short]
+                if len(first):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[text]), pa.array(first + start - before - bounds[text]),
+                         pa.array((end - first).astype(np.int32)), pa.array(_Digits(piece).between(first, end).view(np.int64))],
+                        names=["text_key", "first", "size", "passage"])
+    return run
+
+
+def short_repeats(docs: DataFrame, length: int, words: int) -> DataFrame:
+    """Where repeated strings of `words` words start that are shorter than `length` bytes.
+
+    `docs` is that of `repeated_starts`, and so is the result: n is below 1 by the
+    bytes that a string lacks to `length`.
+    """
+    windows = materialize(docs.select("text_key", "text").filter("text is not null")
+                          .mapInArrow(_short_windows(length, words), "text_key long, first long, size int, passage long"))
+    shared = windows.groupBy("passage").agg(F.count("*").alias("members")).filter("members > 1").select("passage")
+    return (join_sized(windows, shared, "passage", "left_semi")
+            .select("text_key", "first", (F.col("size") - length + 1).alias("n")))
+
+
 def _cut(length: int, columns: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,13 +230,15 @@ def _cut(length: int, columns: list[str]):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Cut every byte out of the texts that a repeated string of `length` bytes covers.
 
     A string repeats when it also starts anywhere else in the corpus, in the
     same text or another; overlaps count, and all copies are cut, also the first.
     Matches never cross texts, and are judged on the texts as they came. What a
-    text loses depends on its bytes alone, so equal texts share one entry.
+    text loses depends on its bytes alone, so equal texts share one entry. With
+    `words`, strings of so many words between white space count, too, if they are
+    shorter than `length`.
 
     Replaces text by kept (the bytes that are left, where a cut may fall within a
     character; `whole_text` drops such bytes), n_bytes, n_removed and n_spans (runs of removed bytes). A null
@@ -200,7 +247,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ship_package(docs.sparkSession)
     columns = [c for c in docs.columns if c not in ("text", "kept", "n_bytes", "n_removed", "n_spans")]
     texts = docs.select(*columns, "text").withColumn("text_key", F.xxhash64("text"))
-    starts = (repeated_starts(texts, length).groupBy("text_key")
+    starts = repeated_starts(texts, length)
+    if words is not None:
+        starts = starts.union(short_repeats(texts, length, words))
+    starts = (starts.groupBy("text_key")
               .agg(F.collect_set(F.struct("first", "n")).alias("starts")))
     marked = join_sized(texts, starts, "text_key").select(*columns, "text", "starts")
     schema = docs.select(*columns, F.lit(b"").alias("kept"), *(F.lit(0).cast("long").alias(c)

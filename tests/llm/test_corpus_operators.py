@@ -121,6 +121,19 @@ def test_repeated_passages_match_all_substrings(docs, texts):
     assert any(n for _, n, _ in expected.values())
 
 
+def test_shared_passages_of_short_words_are_cut(spark):
+    rng = random.Random(13)
+
+    def short(count: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 3))) for _ in range(count))
+
+    passage, fewer = short(51), short(50)
+    rows = [(1, f"A1 {passage} B1"), (2, f"A2\n{passage}\tB2 {short(60)}"), (3, f"A3 {fewer} B3"), (4, f"A4 {fewer} B4"),
+            (5, short(300)), (6, None), (7, passage[:-1]), (8, "")]
+    cut = corpus_pipeline.cut_shared_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id: r.text for r in cut.collect()} == {i: (t or "").replace(passage, "") for i, t in rows}
+
+
 def test_language_model_counts_and_gain(docs, texts):
     learn = F.col("doc_id") % 3 != 0
     scored = {r.doc_id: r for r in language_model.score_texts(docs, learn, F.col("doc_id") % 3 == 1).collect()}
