@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from cropcast.config import DOMAIN
 from cropcast.functions import dry_flag, gdd, hot_flag, site_key, vpd
-from cropcast.operators.windows import (
-    cross_season_sums, entity_window_sums, previous_season, season_bounded_sums,
-)
+from cropcast.operators.windows import previous_season, rolling_sums
 
 DAILY_ORDER = ("obs_date", "rain", "tmax")
 MONTHLY_ORDER = ("year", "month", "region", "soil")
@@ -25,6 +23,12 @@ def daily_order(df: DataFrame, lead: Sequence[str] = DAILY_ORDER) -> list[str]:
     return list(lead) + [c for c in TIE_BREAK if c in df.columns and c not in lead]
 
 
+def panel_order(df: DataFrame, grain: str) -> list[str]:
+    """Order of a site's panel rows over all seasons."""
+    lead = {"daily": DAILY_ORDER, "monthly": MONTHLY_ORDER, "season": SEASON_ORDER}[grain]
+    return ["season_start", *daily_order(df, lead)]
+
+
 def add_indices(df: DataFrame) -> DataFrame:
     """Degree days and vapour pressure deficit from tmax, tmin, tmean, rh."""
     return df.withColumns({"gdd": gdd("tmax", "tmin"), "vpd": vpd("tmean", "rh")})
@@ -69,7 +73,7 @@ def features_daily(daily: DataFrame) -> DataFrame:
     s = DOMAIN.stress_window
     sums["hot_30"] = (hot_flag("tmax"), s, s // 2)
     sums["dry_30"] = (dry_flag("rain"), s, s // 2)
-    df = season_bounded_sums(df, ["entity", "season"], daily_order(df), sums)
+    df = rolling_sums(df, ["entity", "season"], daily_order(df), sums)
     df = add_products(df, rolling=True)
     return attach_previous(df)
 
@@ -92,20 +96,12 @@ def features_extended(panel: DataFrame, balance: DataFrame, grain: str) -> DataF
     """Exploratory features: rolling sums across seasons, stress counts,
     drought flag, interactions, previous-season means, last year's water."""
     df = add_indices(panel)
-    sums = {}
-    for n in DOMAIN.window_sizes:
-        sums[f"rain_{n}"] = (F.col("rain"), n)
-    for n in DOMAIN.window_sizes:
-        sums[f"gdd_{n}"] = (F.col("gdd"), n)
+    sums = {f"rain_{n}": (F.col("rain"), n, 1) for n in DOMAIN.window_sizes}
+    sums |= {f"gdd_{n}": (F.col("gdd"), n, 1) for n in DOMAIN.window_sizes}
     s = DOMAIN.stress_window
-    sums["hot_30"] = (hot_flag("tmax"), s)
-    sums["dry_30"] = (dry_flag("rain", null_is_dry=False), s)
-    if grain == "daily":
-        df = cross_season_sums(df, "entity", "season_start", daily_order(df), sums)
-    elif grain == "monthly":
-        df = cross_season_sums(df, "entity", "season_start", daily_order(df, MONTHLY_ORDER), sums)
-    else:
-        df = entity_window_sums(df, "entity", ["season_start", *daily_order(df, SEASON_ORDER)], sums)
+    sums["hot_30"] = (hot_flag("tmax"), s, 1)
+    sums["dry_30"] = (dry_flag("rain", null_is_dry=False), s, 1)
+    df = rolling_sums(df, ["entity"], panel_order(df, grain), sums)
     df = df.withColumn("drought", F.when(F.col("rain_60") < DOMAIN.drought_rain_60, 1).otherwise(0))
     df = add_products(df, rolling=True, rain_gdd=True)
     df = attach_previous(df, rain="mean", rain_name="prev_rain_mean")

@@ -1,10 +1,9 @@
-"""Row-count rolling windows and previous-season lags.
+"""Row-count rolling windows, previous-season lags and positions in an order.
 
-Frames count rows, not days. Windows bounded by a season partition on
-(entity, season). Windows that run across seasons are evaluated per
-(entity, season) bucket too: each bucket also receives the rows of earlier
-seasons that its first frames reach back to, so no window partition ever
-holds more than one season plus a frame of context.
+Frames count rows, not days. Rows get their position in the group's order first
+and fall into buckets of equal size; each bucket also receives the last rows of
+the one before it that its first frames reach back to. A window partition
+therefore holds one bucket, however many rows a site, a season or a table has.
 """
 
 from __future__ import annotations
@@ -14,92 +13,78 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropcast.session import materialize
+
+#: Rows of a window partition.
+BUCKET = 1 << 16
 
 # Window sums run in fixed point so that the result does not depend on the
 # order in which an engine adds the frame's values; thresholds on the sums
 # (such as a drought limit) then flip at the same place everywhere. Each value
 # is rounded once to 10 decimals and held as an exact count of 1e-10 units in
-# a long, so frames add longs instead of wide decimals. A frame total must stay
-# below about 9e8 in the value's own unit.
+# a long, so frames add longs instead of wide decimals. Values so large that a
+# frame of them could overflow are added as doubles beside them.
 EXACT = "decimal(30,10)"
 _UNITS = 10 ** 10
 
 
-def _exact(expr: Column) -> Column:
-    return (expr.cast(EXACT) * F.lit(_UNITS)).cast("long")
-
-
-def _unscale(total: Column) -> Column:
-    return total.cast("double") / F.lit(float(_UNITS))
-
-
 def _order(cols: Sequence) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
-def season_bounded_sums(df: DataFrame, partition: Sequence[str], order: Sequence,
-                        sums: dict[str, tuple[Column, int, int]]) -> DataFrame:
-    """Trailing row-window sums inside each partition.
+def number_rows(df: DataFrame, group: Sequence[str], order: Sequence, out: str = "_place") -> DataFrame:
+    """Add `out`: how many rows of the same group come before each in the order.
 
-    sums maps an output name to (value expression, frame rows, minimum rows);
-    a frame holding fewer than the minimum rows gives null.
+    The rows are sorted in ranges and written to the checkpoint folder. A row's
+    place follows from its place in the range and the counts of the ranges before
+    it, so a group may span any number of tasks. An empty `group` numbers the
+    whole table. `df` is read more than once and should be materialized.
     """
-    base = Window.partitionBy(*partition).orderBy(*_order(order))
-    out = {}
-    for name, (expr, n, min_rows) in sums.items():
-        frame = base.rowsBetween(-(n - 1), 0)
-        total = _unscale(F.sum(_exact(expr)).over(frame))
-        if min_rows > 1:
-            total = F.when(F.count(F.lit(1)).over(frame) >= min_rows, total)
-        out[name] = total
-    return df.withColumns(out)
-
-
-def cross_season_sums(df: DataFrame, entity: str, season: str, order: Sequence,
-                      sums: dict[str, tuple[Column, int]]) -> DataFrame:
-    """Trailing row-window sums per entity that carry across seasons.
-
-    Equivalent to a window partitioned by entity and ordered by (season,
-    *order), but evaluated per (entity, season) bucket. sums maps an output
-    name to (value expression, frame rows); sums skip nulls and are null
-    when every value in the frame is null.
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*_order(group), *_order(order)]
+    # Rows that tie in the whole order are dealt to many ranges by the last key.
+    runs = materialize(df.withColumn("_spread", F.monotonically_increasing_id())
+                       .repartitionByRange(ranges, *keys, "_spread").sortWithinPartitions(*keys, "_spread")
+                       .drop("_spread").withColumn("_at", F.monotonically_increasing_id()))
+    runs = runs.withColumn("_run", F.shiftright("_at", 33))
+    before = Window.partitionBy(*group).orderBy("_run")
+    shifts = (runs.groupBy(*group, "_run").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select(*(F.col(c).alias(f"_g_{c}") for c in group), F.col("_run").alias("_g_run"),
+                      (F.sum("_n").over(before) - F.col("_n") - F.col("_first")).alias("_shift")))
+    same = [runs[c].eqNullSafe(shifts[f"_g_{c}"]) for c in group] + [runs["_run"] == shifts["_g_run"]]
+    joined = runs.join(shifts, same)
+    return joined.select(*df.columns, (F.col("_at") + F.col("_shift")).alias(out))
+
+
+def rolling_sums(df: DataFrame, group: Sequence[str], order: Sequence,
+                 sums: dict[str, tuple[Column, int, int]], bucket: int = BUCKET) -> DataFrame:
+    """Sums over the last rows of each group, the current one included.
+
+    sums maps an output name to (value expression, frame rows, minimum rows). A
+    frame of fewer than the minimum rows gives null, and so does one without any
+    value; nulls are skipped otherwise. With an empty `group` frames run over the
+    whole table. Keys of `order` should tell all rows apart.
     """
-    reach = max(n for _, n in sums.values()) - 1
-    cols = df.columns
-    vals = {f"_v_{name}": _exact(expr) for name, (expr, _) in sums.items()}
-    in_season = Window.partitionBy(entity, season).orderBy(*_order(order))
-    rows = df.withColumns(vals).withColumn("_p", F.row_number().over(in_season))
-
-    # Per-bucket sizes and running offsets: one row per (entity, season).
-    sizes = rows.groupBy(entity, season).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(entity).orderBy(season).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
-    rows = rows.join(sizes, [entity, season]).withColumn("_g", F.col("_off") + F.col("_p"))
-
-    # Rows within `reach` of their season's end may sit in later frames.
-    tail = rows.where(F.col("_g") > F.col("_off") + F.col("_n") - reach)
-    targets = sizes.select(F.col(entity).alias("_t_entity"), F.col(season).alias("_bucket"),
-                           F.col("_off").alias("_t_off"))
-    context = (tail.join(targets, (tail[entity] == targets["_t_entity"])
-                         & (targets["_t_off"] >= tail["_g"])
-                         & (targets["_t_off"] <= tail["_g"] + reach - 1))
-               .select(entity, "_bucket", "_g", *vals, F.lit(True).alias("_ctx")))
-    own = rows.select(*cols, F.col(season).alias("_bucket"), "_g", *vals, F.lit(False).alias("_ctx"))
-    stacked = own.unionByName(context, allowMissingColumns=True)
-
-    base = Window.partitionBy(entity, "_bucket").orderBy("_g")
-    out = {name: _unscale(F.sum(f"_v_{name}").over(base.rowsBetween(-(n - 1), 0)))
-           for name, (_, n) in sums.items()}
-    result = stacked.withColumns(out).where(~F.col("_ctx"))
-    return result.select(*cols, *out.keys())
-
-
-def entity_window_sums(df: DataFrame, entity: str, order: Sequence,
-                       sums: dict[str, tuple[Column, int]]) -> DataFrame:
-    """The plain per-entity form of cross_season_sums, for small tables."""
-    base = Window.partitionBy(entity).orderBy(*_order(order))
-    return df.withColumns({name: _unscale(F.sum(_exact(expr)).over(base.rowsBetween(-(n - 1), 0)))
-                           for name, (expr, n) in sums.items()})
+    reach = max(rows for _, rows, _ in sums.values()) - 1
+    bucket = max(bucket, reach)
+    values = {}
+    for name, (expr, rows, _) in sums.items():
+        small = F.abs(expr) < F.lit((2**63 - 1) / _UNITS / rows - 1)
+        values[f"_v_{name}"] = F.when(small, (expr.cast(EXACT) * F.lit(_UNITS)).cast("long"))
+        values[f"_w_{name}"] = F.when(~small, expr.cast("double"))
+    own = F.floor(F.col("_place") / bucket)
+    late = F.col("_place") % bucket >= bucket - reach
+    rows = number_rows(df.withColumns(values), group, order).withColumn(
+        "_bucket", F.explode(F.when(late, F.array(own, own + 1)).otherwise(F.array(own))))
+    base = Window.partitionBy(*group, "_bucket").orderBy("_place")
+    out = {}
+    for name, (_, size, least) in sums.items():
+        frame = base.rowsBetween(1 - size, 0)
+        exact = F.sum(f"_v_{name}").over(frame).cast("double") / F.lit(float(_UNITS))
+        large = F.sum(f"_w_{name}").over(frame)
+        total = F.coalesce(exact + large, exact, large)
+        out[name] = F.when(F.col("_place") >= least - 1, total) if least > 1 else total
+    return rows.withColumns(out).where(F.col("_bucket") == own).select(*df.columns, *out)
 
 
 def previous_season(df: DataFrame, entity: str = "entity", season_start: str = "season_start",

@@ -12,14 +12,14 @@ from cropcast.functions import (
 )
 from cropcast.operators import profiling as prof
 from cropcast.operators.cleaning import filter_entities, filter_season_months
-from cropcast.operators.features import add_products, daily_order
+from cropcast.operators.features import add_products, panel_order
 from cropcast.operators.merge import merge_days
 from cropcast.operators.panel import (
     clean_ndvi, clean_weather, clean_yield, rollup_monthly, rollup_season, with_season,
 )
 from cropcast.operators.quality import harvest_rules, split_valid, weather_rules
 from cropcast.operators.runlogs import latest_results, result_history
-from cropcast.operators.windows import cross_season_sums, entity_window_sums
+from cropcast.operators.windows import rolling_sums
 from cropcast.functions import gdd, hot_flag, dry_flag, yield_per_area_unrounded
 from cropcast.plans import sql_common as q
 from cropcast.plans.features import build_features_monthly
@@ -183,36 +183,31 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SYNERGY_COLUMNS = ("yield", "tmax", "tmin", "tmean", "rh", "wind", "radiation", "rain", "ndvi",
                    "gdd", "vpd_tmax", "rain_90", "gdd_90", "hot_30", "dry_30", "ndvi_x_radiation",
-                   "ndvi_x_rain_90", "ndvi_x_gdd_90", "ndvi_sq", "tmean_sq", "temp_deviation_sq")
+                   "ndvi_x_rain_90", "ndvi_x_gdd_90", "rain_x_gdd_90", "ndvi_sq", "tmean_sq", "temp_deviation_sq")
 
 
 def synergy_panel(panel: DataFrame, grain: str) -> DataFrame:
     """Exploratory synergy features of one grain: unrounded yield, tmax-based
     VPD, rolling rain and degree days over 90 rows, 30-row stress counts,
-    interactions and squares. Rolling windows run per site across seasons."""
+    interactions and squares. Frames run over the whole table, ordered by site
+    and then in time, so a site's first frames reach into the site before it."""
     df = panel.withColumns({
         "yield": yield_per_area_unrounded("production_t", "area_ha"),
         "gdd": gdd("tmax", "tmin"),
         "vpd_tmax": vpd("tmax", "rh", clip=False),
     })
-    sums = {"rain_90": (F.col("rain"), 90), "gdd_90": (F.col("gdd"), 90),
-            "hot_30": (hot_flag("tmax"), 30), "dry_30": (dry_flag("rain", null_is_dry=False), 30)}
-    if grain == "season":
-        df = entity_window_sums(df, "entity", ["season_start", *daily_order(df, ("region", "soil"))], sums)
-    elif grain == "monthly":
-        df = cross_season_sums(df, "entity", "season_start",
-                               daily_order(df, ("year", "month", "region", "soil")), sums)
-    else:
-        df = cross_season_sums(df, "entity", "season_start", daily_order(df), sums)
-    return add_products(df, rolling=True)
+    sums = {"rain_90": (F.col("rain"), 90, 1), "gdd_90": (F.col("gdd"), 90, 1),
+            "hot_30": (hot_flag("tmax"), 30, 1), "dry_30": (dry_flag("rain", null_is_dry=False), 30, 1)}
+    df = rolling_sums(df, [], ["entity", *panel_order(df, grain)], sums)
+    return add_products(df, rolling=True, rain_gdd=True)
 
 
 def synergy_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory correlation matrix per grain (daily, monthly, season)."""
     daily = materialize(build_daily(spark, data_dir))
     out = None
-    for grain, panel in (("daily", daily), ("monthly", rollup_monthly(daily)),
-                         ("season", rollup_season(daily))):
+    for grain, panel in (("daily", daily), ("monthly", materialize(rollup_monthly(daily))),
+                         ("season", materialize(rollup_season(daily)))):
         m = prof.correlation_matrix(synergy_panel(panel, grain), SYNERGY_COLUMNS)
         m = m.select(F.lit(grain).alias("grain"), "*")
         out = m if out is None else out.unionByName(m)

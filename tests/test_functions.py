@@ -1,6 +1,7 @@
 """Hand-worked cases for the Column expressions and small operators."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,7 @@ from cropcast.ml.metrics import regression_metrics
 from cropcast.operators import model_inputs as mi
 from cropcast.operators import profiling as prof
 from cropcast.operators.runlogs import latest_results, result_history
-from cropcast.operators.windows import (
-    cross_season_sums, entity_window_sums, ordered_positions, season_bounded_sums,
-)
+from cropcast.operators.windows import ordered_positions, rolling_sums
 
 
 def one(spark, expr, value, schema):
@@ -80,31 +79,38 @@ def test_water_reserve_bounds(spark):
     assert [r[0] for r in df.select(water_reserve("s")).collect()] == [0.0, 300.0, 780.0]
 
 
-def test_season_bounded_and_cross_season_windows(spark):
+def test_rolling_sums_within_a_season_and_across_seasons(spark):
     rows = [("a", 2000, d, 1.0) for d in range(31)] + [("a", 2001, d, 1.0) for d in range(5)]
     df = spark.createDataFrame(rows, "entity string, season_start int, d int, rain double")
-    bounded = season_bounded_sums(df, ["entity", "season_start"], ["d"],
-                                  {"r30": (F.col("rain"), 30, 15)}).orderBy("season_start", "d").collect()
+    bounded = rolling_sums(df, ["entity", "season_start"], ["d"],
+                           {"r30": (F.col("rain"), 30, 15)}).orderBy("season_start", "d").collect()
     vals = [r["r30"] for r in bounded]
     assert vals[:14] == [None] * 14 and vals[14] == 15.0 and vals[29] == 30.0 and vals[30] == 30.0
     assert vals[31] is None
-    cross = cross_season_sums(df, "entity", "season_start", ["d"], {"r30": (F.col("rain"), 30)})
-    plain = entity_window_sums(df, "entity", ["season_start", "d"], {"r30": (F.col("rain"), 30)})
+    cross = rolling_sums(df, ["entity"], ["season_start", "d"], {"r30": (F.col("rain"), 30, 1)})
     got = sorted((r["season_start"], r["d"], r["r30"]) for r in cross.collect())
-    want = sorted((r["season_start"], r["d"], r["r30"]) for r in plain.collect())
-    assert got == want
-    assert got[0][2] == 1.0 and got[31][2] == 30.0
-
-
-def test_cross_season_windows_reach_over_short_seasons(spark):
-    rows = [("a", s, d, float(s * 10 + d)) for s, n in ((1, 3), (2, 2), (3, 1), (4, 4)) for d in range(n)]
-    df = spark.createDataFrame(rows, "entity string, season_start int, d int, v double")
-    sums = {"v5": (F.col("v"), 5)}
-    got = sorted(tuple(r) for r in cross_season_sums(df, "entity", "season_start", ["d"], sums)
-                 .select("season_start", "d", "v5").collect())
-    want = sorted(tuple(r) for r in entity_window_sums(df, "entity", ["season_start", "d"], sums)
-                  .select("season_start", "d", "v5").collect())
-    assert got == want
+    assert got == [(s, d, min(30.0, 31.0 * (s - 2000) + d + 1)) for s, n in ((2000, 31), (2001, 5)) for d in range(n)]
+
+
+@pytest.mark.parametrize("group", [["site"], ["site", "season"], []])
+def test_rolling_sums_match_a_loop_whatever_the_bucket(spark, group):
+    rng = random.Random(9)
+    rows = [(s, y, d, None if rng.random() < 0.2 else rng.choice((rng.uniform(-5, 5), 1e20, 3e9, 0.1)))
+            for s in ("a", "b", None) for y in (1, 2, 3) for d in range(rng.randrange(1, 30))]
+    df = spark.createDataFrame(rows, "site string, season int, d int, v double").repartition(5)
+    sums = {"v5": (F.col("v"), 5, 1), "v7": (F.col("v"), 7, 3)}
+    got = {tuple(r[:3]): tuple(r[4:]) for r in rolling_sums(df, group, ["site", "season", "d"], sums, bucket=8).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0] or "", *r[1:3]))
+    keys = {"site": 0, "season": 1}
+    for i, row in enumerate(ordered):
+        same = [r[3] for r in ordered[:i + 1] if all(r[keys[g]] == row[keys[g]] for g in group)]
+        for value, (_, size, least) in zip(got[row[:3]], sums.values()):
+            frame = [v for v in same[-size:] if v is not None]
+            if len(same) < least or not frame:
+                assert value is None
+            else:
+                assert value == pytest.approx(math.fsum(frame), rel=1e-12, abs=1e-9)
+    assert len(got) == len(rows)
 
 
 def test_correlation_pairwise_complete(spark):
