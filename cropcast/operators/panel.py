@@ -122,6 +122,12 @@ DAILY_COLUMNS = (
 )
 
 
+def with_measures(weather: DataFrame) -> DataFrame:
+    """Cleaned weather with soil and all measures; those that no row has come back as nulls."""
+    kinds = {"soil": "string", **{c: "double" for c in (*WEATHER_MEANS, "rain")}}
+    return weather.withColumns({c: F.lit(None).cast(kind) for c, kind in kinds.items() if c not in weather.columns})
+
+
 def assemble_daily(weather: DataFrame, ndvi_months: DataFrame, harvest: DataFrame,
                    sites: DataFrame, strip_weather_names: bool = True) -> DataFrame:
     """One row per weather day of each study site and harvest report.
@@ -129,11 +135,10 @@ def assemble_daily(weather: DataFrame, ndvi_months: DataFrame, harvest: DataFram
     weather is cleaned weather, ndvi_months the monthly means, harvest the
     cleaned reports. Both joins are equi-joins whose build side shrinks to
     months and seasons; the planner broadcasts them while their measured
-    size allows and falls back to a sort-merge join beyond it. A measure
+    size allows and falls back to a sort-merge join beyond it. A column
     that cleaning dropped because no row has it comes back as null.
     """
-    weather = weather.withColumns({c: F.lit(None).cast("double") for c in (*WEATHER_MEANS, "rain")
-                                   if c not in weather.columns})
+    weather = with_measures(weather)
     if strip_weather_names:
         weather = weather.withColumn("entity", strip_ws("entity"))
     weather = with_season(filter_entities(weather, sites))

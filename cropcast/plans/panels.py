@@ -17,12 +17,17 @@ from cropcast.plans import sql_common as q
 from cropcast.sources import read_raw
 
 
+def daily_from(weather: DataFrame, readings: DataFrame, reports: DataFrame, sites: DataFrame,
+               strip_weather_names: bool = True) -> DataFrame:
+    """The daily panel of raw weather, NDVI readings and harvest reports of the study sites."""
+    return assemble_daily(clean_weather(weather), monthly_ndvi(clean_ndvi(readings, sites)),
+                          clean_yield(reports), sites, strip_weather_names)
+
+
 def build_daily(spark: SparkSession, data_dir: str, strip_weather_names: bool = True) -> DataFrame:
-    sites = read_raw(spark, data_dir, "study_sites")
-    weather = clean_weather(read_raw(spark, data_dir, "weather_daily"))
-    ndvi = monthly_ndvi(clean_ndvi(read_raw(spark, data_dir, "ndvi_readings"), sites))
-    harvest = clean_yield(read_raw(spark, data_dir, "harvest_reports"))
-    return assemble_daily(weather, ndvi, harvest, sites, strip_weather_names)
+    tables = (read_raw(spark, data_dir, name)
+              for name in ("weather_daily", "ndvi_readings", "harvest_reports", "study_sites"))
+    return daily_from(*tables, strip_weather_names)
 
 
 def panel_daily(spark: SparkSession, data_dir: str) -> DataFrame:

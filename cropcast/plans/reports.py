@@ -15,7 +15,7 @@ from cropcast.operators.cleaning import filter_entities, filter_season_months
 from cropcast.operators.features import add_products, panel_order
 from cropcast.operators.merge import merge_days
 from cropcast.operators.panel import (
-    clean_ndvi, clean_weather, clean_yield, rollup_monthly, rollup_season, with_season,
+    clean_ndvi, clean_weather, clean_yield, rollup_monthly, rollup_season, with_measures, with_season,
 )
 from cropcast.operators.quality import harvest_rules, split_valid, weather_rules
 from cropcast.operators.runlogs import latest_results, result_history
@@ -127,7 +127,7 @@ def late_delivery_report(spark: SparkSession, data_dir: str, late_days: int = 7)
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of tmax and rain per site and season."""
-    w = clean_weather(read_raw(spark, data_dir, "weather_daily")).withColumn(
+    w = with_measures(clean_weather(read_raw(spark, data_dir, "weather_daily"))).withColumn(
         "entity", strip_ws("entity"))
     start = season_start_of_date("obs_date")
     g = w.groupBy("entity", season_label(start).alias("season")).agg(
