@@ -14,4 +14,4 @@ Layout:
   ml/         distributed model training, explanation and scoring
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

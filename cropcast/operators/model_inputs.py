@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropcast.config import DOMAIN
@@ -158,12 +158,9 @@ def contiguous_folds(df: DataFrame, order: Sequence[str], k: int = 5, group: str
 
 
 def filter_low_yield(df: DataFrame, floor: float = DOMAIN.low_yield_floor,
-                     col: str = "yield_sc_ha") -> tuple[DataFrame, Observation]:
-    """Rows at or above the floor; the observation counts rows removed by it
-    once the result is evaluated."""
-    obs = Observation("low_yield")
-    observed = df.observe(obs, F.count(F.when(F.col(col) < floor, 1)).alias("removed"))
-    return observed.where(F.col(col) >= floor), obs
+                     col: str = "yield_sc_ha") -> tuple[DataFrame, int]:
+    """Rows at or above the floor, and the number of rows below it, counted at once."""
+    return df.where(F.col(col) >= floor), df.where(F.col(col) < floor).count()
 
 
 def seeded_sample(df: DataFrame, n: int = 1000, seed: int = DOMAIN.seed) -> DataFrame:

@@ -17,6 +17,7 @@ from cropcast.plans.features import (
 )
 from cropcast.plans.panels import build_daily
 from cropcast.sources import read_raw
+from cropcast.sources.versions import record_metrics
 
 TEST = DOMAIN.test_season
 
@@ -106,14 +107,15 @@ def cv_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def yield_outlier_filter(spark: SparkSession, data_dir: str,
                          floor: float = DOMAIN.low_yield_floor) -> DataFrame:
-    """Harvest reports at or above the yield floor (unrounded yield)."""
+    """Harvest reports at or above the yield floor (unrounded yield); the number below it goes to the table of metrics."""
     h = read_raw(spark, data_dir, "harvest_reports").select(
         strip_ws("entity").alias("entity"), "season", "region", "area_ha",
         parse_decimal("production_text").alias("production_t"))
     h = h.where(F.col("production_t").isNotNull() & F.col("area_ha").isNotNull()
                 & (F.col("area_ha") > 0))
     h = h.withColumn("yield_sc_ha", yield_per_area_unrounded("production_t", "area_ha"))
-    kept, _ = mi.filter_low_yield(h, floor)
+    kept, removed = mi.filter_low_yield(h, floor)
+    record_metrics(spark, "yield_outlier_filter", rows_below_yield_floor=removed)
     return kept
 
 
