@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,8 +34,8 @@ def _grams(data: np.ndarray, bounds: np.ndarray, start: int, stop: int) -> np.nd
     grams = _PLAIN[data[start:stop]]
     for back in range(1, ORDER):
         earlier = np.full(stop - start, 32, np.uint64)
-        skipped = max(back - start, 0)
-        earlier[skipped:] = _PLAIN[data[start - back + skipped:stop - back]]
+        skipped = min(max(back - start, 0), stop - start)
+        earlier[skipped:] = _PLAIN[data[start - back + skipped:max(stop - back, 0)]]
         for i in range(back):
             at = openings + i - start
             earlier[at[(at >= 0) & (at < stop - start)]] = 32
@@ -136,8 +136,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(counts.astype(np.int64))], names=["gram", "group", "n"])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, keep_text: bool = False) -> DataFrame:
-    """Probability that each text is toxic.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Callable[[Column], Column]:
+    """Learn to tell how likely a text is toxic; returns a function from a text column to that probability.
 
     `docs` has doc_id and text; `labels` has doc_id and toxic (0, 1 or null) for
     the documents to learn from. At most `sample` documents of each class are
@@ -148,10 +148,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, kee
     by the sample, so they are sent to every task, and all whole texts are
     scored where they are read, without a shuffle.
 
-    Adds score (0 to 1) to the columns of `docs`, without text unless `keep_text`. Null and empty
-    texts get the score of a text that speaks for neither class. Repeated rows
-    are scored one by one. If a class has no labelled text, every score is the
-    share of toxic labels.
+    Null and empty texts get the score of a text that speaks for neither class. If a
+    class has no labelled text, every score is the share of toxic labels.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -185,15 +183,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, kee
                     score[part == p] = model.compare(batch.column("text").filter(pa.array(part == p)))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(score)], names=["toxic", "score"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text")
-            score = final.value.compare(texts) if final.value else np.zeros(len(texts))
-            kept = [i for i, name in enumerate(batch.schema.names) if keep_text or name != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(score)],
-                                             names=[*(batch.schema.names[i] for i in kept), "score"])
+    # Only texts go to Python and only scores come back.
+    @F.arrow_udf("double")
+    def compare(texts: pa.Array) -> pa.Array:
+        return pa.array(final.value.compare(texts) if final.value else np.zeros(len(texts)))
 
     trial: pd.DataFrame = learned.mapInArrow(try_out, "toxic int, score double").toPandas()
+    trials.destroy()
     label = trial["toxic"].to_numpy(np.float64)
     share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
     slope, offset = 0.0, float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
@@ -201,10 +197,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, kee
         weight = np.where(label == 1, share / label.mean(), (1 - share) / (1 - label.mean()))
         fitted = _fit_curve(trial["score"].to_numpy(), label, weight)
         slope, offset = fitted if fitted[0] > 0 else (slope, offset)
-    texts = docs.drop("score")
-    kept = texts if keep_text else texts.drop("text")
-    scored = texts.mapInArrow(compare, kept.withColumn("score", F.lit(0.0)).schema)
-    return scored.withColumn("score", 1 / (1 + F.exp(-(F.col("score") * slope + offset))))
+    return lambda text: 1 / (1 + F.exp(-(compare(text) * slope + offset)))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Probability that each text is toxic, as `learn_toxicity` tells.
+
+    Adds score (0 to 1) to the columns of `docs`, without text; a column of that
+    name is replaced. Repeated rows are scored one by one.
+    """
+    toxicity = learn_toxicity(docs, labels, sample)
+    return docs.withColumn("score", toxicity(F.col("text"))).drop("text")
 
 
 def fold(modulus: int) -> Column:
