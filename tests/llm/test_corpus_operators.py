@@ -281,3 +281,37 @@ def test_empty_tables(docs, spark):
     assert decontamination.find_leaks(none, spark.createDataFrame([], "item_id long, text string")).isEmpty()
     assert toxicity.score_toxicity(none, spark.createDataFrame([], "doc_id long, toxic int")).isEmpty()
     assert similar_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).isEmpty()
+
+
+def test_toxicity_takes_texts_of_a_few_bytes(spark):
+    """The texts are made up for the test."""
+    docs = spark.createDataFrame([(0, "vile words here"), (1, "kind words here"), (2, "abc")], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    score = toxicity.learn_toxicity(docs, labels)
+    assert all(0 < r[0] < 1 for r in docs.filter("doc_id = 2").select(score(F.col("text"))).collect())
+
+
+def test_stages_judge_rows_without_id_and_keep_clashing_columns(spark, tmp_path):
+    """Texts, labels and benchmark items are made up for the test."""
+    rng = random.Random(12)
+    item, passage = prose(rng, 30), prose(rng, 90)
+    rows = [(None, f"{prose(rng, 20)} {item}"), (None, prose(rng, 60)), (3, f"{item} {prose(rng, 20)}"), (3, prose(rng, 60)),
+            (4, f"{prose(rng, 40)} {passage}"), (5, f"{passage} {prose(rng, 40)}"), (6, None), (7, "")]
+    names = ("row", "text_key", "starts", "score", "kept")
+    docs = spark.createDataFrame([(i, t, n, n, n, n, n) for n, (i, t) in enumerate(rows)],
+                                 "doc_id long, text string, " + ", ".join(f"{c} int" for c in names))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    def left(stage) -> dict:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        kept = {r.row: r.text for r in out.collect() if len({r[c] for c in names}) == 1}
+        assert len(kept) == out.count()
+        return kept
+
+    assert set(left(corpus_pipeline.drop_toxic)) == set(range(8))
+    assert set(left(corpus_pipeline.drop_benchmark_leaks)) == {1, 3, 4, 5, 6, 7}
+    assert set(left(corpus_pipeline.drop_near_copies)) == set(range(8))
+    cut = left(corpus_pipeline.cut_shared_passages)
+    assert set(cut) == set(range(8)) and cut[1] == rows[1][1] and passage not in cut[4] + cut[5]
