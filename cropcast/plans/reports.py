@@ -24,8 +24,9 @@ from cropcast.functions import gdd, hot_flag, dry_flag, yield_per_area_unrounded
 from cropcast.plans import sql_common as q
 from cropcast.plans.features import build_features_monthly
 from cropcast.plans.panels import build_daily
-from cropcast.session import materialize
+from cropcast.session import materialize, scratch_path
 from cropcast.sources import read_raw
+from cropcast.sources.versions import read_version, store_root, write_version
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,13 +153,15 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw weather rows failing validation, with the rules they break."""
-    return split_valid(read_raw(spark, data_dir, "weather_daily"), weather_rules())[1]
+    """Raw weather rows failing validation, with the rules they break; stored as the table of weather in quarantine."""
+    failing = split_valid(read_raw(spark, data_dir, "weather_daily"), weather_rules())[1]
+    return write_version(failing, f"{store_root(spark)}/quarantine/weather_daily")
 
 
 def quarantine_harvest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw harvest reports failing validation, with the rules they break."""
-    return split_valid(read_raw(spark, data_dir, "harvest_reports"), harvest_rules())[1]
+    """Raw harvest reports failing validation, with the rules they break; stored as the table of reports in quarantine."""
+    failing = split_valid(read_raw(spark, data_dir, "harvest_reports"), harvest_rules())[1]
+    return write_version(failing, f"{store_root(spark)}/quarantine/harvest_reports")
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +174,14 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_history(read_raw(spark, data_dir, "run_logs"))
 
 
-def upsert_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per site and day, the latest delivery winning."""
-    return merge_days(None, read_raw(spark, data_dir, "weather_daily"))
+def upsert_weather_days(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge deliveries into the stored table of weather days, the latest delivery of a site and day winning.
+
+    `table` is the folder that holds it from run to run; without it a new one is
+    made. Readers see the last merged table until the new one is complete.
+    """
+    table = table or scratch_path(spark, "weather-days")
+    return write_version(merge_days(read_version(spark, table), read_raw(spark, data_dir, "weather_daily")), table)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
