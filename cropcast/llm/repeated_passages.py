@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcast.llm.hashing import PIECE, SPACED, mix, text_bytes
-from cropcast.llm.support import join_sized, read_table
+from cropcast.llm.support import join_sized, read_table, sized
 from cropcast.session import materialize, ship_package
 
 #: Bytes of a passage that is removed when it repeats.
 LENGTH = 400
 
+#: Neighbouring suffixes that the second pass sorts together.
+SEGMENT = 12
+
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _STEP = 0x5851F42D4C957F2D
 _AT_BITS = np.uint64(22)
@@ -57,103 +60,141 @@ def _runs(data: np.ndarray, bounds: np.ndarray, start: int, stop: int, length: i
 
     The digit of a suffix is the half-length gram with the least hash among its
     first `length` bytes, so neighbours mostly share one and form a run. Returns
-    for each run: text, first place in it, number of suffixes, hash of the digit
-    and of all bytes that the run's suffixes cover.
+    for each run: text, first place in it, number of suffixes, how far ahead of
+    that place the digit stands, hash of the digit and of all bytes that the run's
+    suffixes cover.
     """
     half = length // 2
     digits = _Digits(data[start:min(stop + length - 1, int(bounds[-1]))])
     if len(digits.sums) <= length:
-        return (np.empty(0, np.int64),) * 5
+        return (np.empty(0, np.int64),) * 6
     grams = digits.all_of(half)
     ranked = (grams >> _AT_BITS << _AT_BITS) | np.arange(len(grams), dtype=np.uint64)
     least = _least_ahead(ranked, length - half + 1) & np.uint64((1 << int(_AT_BITS)) - 1)
     texts = np.repeat(np.arange(len(bounds) - 1), np.diff(np.clip(bounds, start, start + len(least))))
     whole = np.flatnonzero(np.arange(start, start + len(least)) + length <= bounds[texts + 1])
     if not len(whole):
-        return (np.empty(0, np.int64),) * 5
+        return (np.empty(0, np.int64),) * 6
     least, texts = least[whole], texts[whole]
     opens = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (texts[1:] != texts[:-1])))
     first = whole[opens]
     count = np.diff(np.append(opens, len(whole)))
-    return (texts[opens], first + start - bounds[texts[opens]], count, grams[least[opens].astype(np.int64)],
+    at = least[opens].astype(np.int64)
+    return (texts[opens], first + start - bounds[texts[opens]], count, at - first, grams[at],
             digits.between(first, first + count + length - 1))
 
 
+_RUNS = "text_key long, first int, n int, ahead int, digit long, run long"
+
+
+def _run_batch(keys, first, count, ahead, digit, run) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys), *(pa.array(c.astype(np.int32)) for c in (first, count, ahead)),
+         pa.array(digit.view(np.int64)), pa.array(run.view(np.int64))],
+        names=["text_key", "first", "n", "ahead", "digit", "run"])
+
+
 def _first_pass(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
             keys = batch.column("text_key").to_numpy(zero_copy_only=False)
             for start in range(int(bounds[0]), int(bounds[-1]), PIECE):
-                text, first, count, gram, run = _runs(data, bounds, start, min(start + PIECE, int(bounds[-1])), length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[text]), pa.array(first.astype(np.int64)), pa.array(count.astype(np.int32)),
-                     pa.array(gram.view(np.int64)), pa.array(run.view(np.int64))],
-                    names=["text_key", "first", "n", "gram", "run"])
+                text, *found = _runs(data, bounds, start, min(start + PIECE, int(bounds[-1])), length)
+                yield _run_batch(keys[text], *found)
     return run
 
 
-def _last_pass(length: int):
-    """Hashes of the single suffixes, cut off at `length`, of the runs asked for in each text."""
+def _next_pass(length: int, width: int):
+    """Split runs into segments of up to `width` suffixes and sort these by a longer digit.
+
+    Segments are aligned to the first digit, so equal suffixes fall into equal
+    segments. The digit is what all suffixes of a whole segment share: a segment
+    alone with it holds no repeated suffix.
+    """
+    furthest = length - length // 2
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
-            first = batch.column("first").to_pylist()
-            count = batch.column("n").to_pylist()
-            hashes = [_Digits(data[b + f:b + f + n + length - 1]).all_of(length).view(np.int64)
-                      for b, fs, ns in zip(bounds, first, count) for f, n in zip(fs, ns)]
-            sizes = [len(fs) for fs in first]
-            ends = np.cumsum([0, *map(len, hashes)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column("text_key").to_numpy(zero_copy_only=False), sizes)),
-                 pa.array([f for fs in first for f in fs], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.array(np.concatenate(hashes) if hashes else np.empty(0, np.int64)))],
-                names=["text_key", "first", "suffixes"])
+            runs = batch.column("runs")
+            text = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy(zero_copy_only=False))
+            first, count, ahead = (runs.flatten().field(c).to_numpy() for c in ("first", "n", "ahead"))
+            found = []
+            for begin, n, gram in zip((bounds[text] + first).tolist(), count.tolist(), ahead.tolist()):
+                digits = _Digits(data[begin:begin + n + length - 1])
+                part = (gram - np.arange(n)) // width
+                opens = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+                ends = np.append(opens[1:], n)
+                low = part[opens] * width
+                high = np.minimum(low + width - 1, furthest)
+                found.append((opens, ends - opens, gram - opens, digits.between(gram - low, gram - high + length),
+                              digits.between(opens, ends + length - 1)))
+            if found:
+                opens, *rest = (np.concatenate(c) for c in zip(*found))
+                sizes = [len(f[0]) for f in found]
+                keys = batch.column("text_key").to_numpy(zero_copy_only=False)[text]
+                yield _run_batch(np.repeat(keys, sizes), np.repeat(first, sizes) + opens, *rest)
     return run
 
 
+def _shared(runs: DataFrame) -> DataFrame:
+    """The runs whose digit occurs more than once."""
+    digits = runs.groupBy("digit").agg(F.count("*").alias("members")).filter("members > 1").select("digit")
+    return runs.join(digits, "digit")
+
+
+def _sort_out(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs that repeat as a whole, and those that the next digit must decide.
+
+    Equal runs repeat in every suffix. One of them stays open as a partner for
+    others with the same digit. Groups are counted before the shuffle and never
+    gathered.
+    """
+    live = materialize(_shared(runs))
+    code = F.xxhash64("text_key", "first")
+    by_run = live.groupBy("digit", "run").agg(F.count("*").alias("copies"), F.min(code).alias("one"))
+    # Runs of a digit whose runs all repeat need no further pass, nor has a digit with one kind of run.
+    by_digit = (by_run.groupBy("digit").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
+                .filter("kinds > 1 and least = 1").select("digit", F.lit(True).alias("mixed")))
+    kinds = by_run.join(by_digit, "digit", "left").filter("copies > 1 or mixed")
+    decided = materialize(live.join(kinds, ["digit", "run"]).select(
+        "text_key", "first", "n", "ahead", (F.col("copies") > 1).alias("repeated"),
+        (F.col("mixed").isNotNull() & (code == F.col("one"))).alias("open")))
+    return decided.filter("repeated").select("text_key", "first", "n"), decided.filter("open")
+
+
+def _texts_with(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts in which runs are open, with a list of these."""
+    listed = runs.groupBy("text_key").agg(F.collect_list(F.struct("first", "n", "ahead")).alias("runs"))
+    return join_sized(texts, listed, "text_key", "inner")
+
+
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where the repeated byte strings of `length` start.
 
     Radix sort of all suffixes from the most significant digit, no deeper than
-    `length` bytes. Pass one groups runs of neighbouring suffixes by a gram of
-    half the length that all of them contain; a run alone with its gram is
-    unique and drops out. Pass two groups runs by all bytes they cover; equal
-    runs repeat in every suffix. Only what is left, at the edges of shared
-    passages, is sorted suffix by suffix in the last pass. Groups are counted
-    before the shuffle and never gathered, so a passage may be in any number of
-    texts.
+    `length` bytes. The first pass groups runs of neighbouring suffixes by a gram
+    of half the length that all of them contain, the second splits what is left
+    into segments of SEGMENT suffixes with a digit of nearly the whole length, the
+    last one takes single suffixes. After each pass, what is alone with its digit
+    is unique and drops out, and what equals another in all bytes is found. So
+    only the edges of shared passages get as far as the last pass. A text that
+    occurs several times repeats everywhere and is sorted once.
 
     `docs` has text and text_key, a hash of the text. Returns (text_key, first,
     n): n successive places from `first` on.
     """
     texts = docs.select("text_key", "text").filter(F.octet_length("text") >= length)
-    runs = texts.mapInArrow(_first_pass(length), "text_key long, first long, n int, gram long, run long")
-    shared = runs.groupBy("gram").agg(F.count("*").alias("members")).filter("members > 1").select("gram")
-    live = materialize(runs.join(shared, "gram").withColumn("code", F.xxhash64("text_key", "first")))
-    by_run = live.groupBy("gram", "run").agg(F.count("*").alias("copies"), F.min("code").alias("one"))
-    by_gram = (by_run.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("copies").alias("least"))
-               .select("gram", ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("mixed")))
-    sorted_runs = materialize(live.join(by_run, ["gram", "run"]).join(by_gram, "gram")
-                              .filter("copies > 1 or mixed")
-                              .select("text_key", "first", "n", "gram", "copies",
-                                      (F.col("mixed") & (F.col("code") == F.col("one"))).alias("open")))
-
-    # One run of each kind stands for its copies in the last pass.
-    open_runs = sorted_runs.filter("open").dropDuplicates(["text_key", "first"])
-    asked = open_runs.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("first", "n"))).alias("r"))
-    asked = asked.select("text_key", F.col("r.first").alias("first"), F.col("r.n").alias("n"))
-    one_each = join_sized(texts, asked, "text_key", "inner")
-    suffixes = (one_each.mapInArrow(_last_pass(length), "text_key long, first long, suffixes array<long>")
-                .dropDuplicates(["text_key", "first"]))
-    suffixes = materialize(suffixes.join(open_runs.select("text_key", "first", "gram", "copies"), ["text_key", "first"]))
-    single = suffixes.select("text_key", "gram", "copies", "first", F.posexplode("suffixes").alias("i", "suffix"))
-    equal = (single.groupBy("gram", "suffix").agg(F.sum("copies").alias("members")).filter("members > 1")
-             .select("gram", "suffix"))
-    found = (single.filter("copies = 1").join(equal, ["gram", "suffix"])
-             .select("text_key", (F.col("first") + F.col("i")).alias("first"), F.lit(1).alias("n")))
-    return sorted_runs.filter("copies > 1").select("text_key", "first", "n").union(found)
+    copied = sized(texts.groupBy("text_key").agg(F.count("*").alias("copies")).filter("copies > 1").select("text_key"))
+    copies = materialize(texts.join(copied, "text_key", "left_semi").dropDuplicates(["text_key"]))
+    texts = texts.join(copied, "text_key", "left_anti").union(copies)
+
+    whole, runs = _sort_out(texts.mapInArrow(_first_pass(length), _RUNS))
+    parts, segments = _sort_out(_texts_with(texts, runs).mapInArrow(_next_pass(length, SEGMENT), _RUNS))
+    single = _shared(_texts_with(texts, segments).mapInArrow(_next_pass(length, 1), _RUNS))
+    return (copies.select("text_key", F.lit(0).alias("first"), (F.octet_length("text") - length + 1).alias("n"))
+            .union(whole).union(parts).union(single.select("text_key", "first", "n")))
 
 
 def _short_windows(length: int, words: int):
@@ -209,8 +250,9 @@ def _cut(length: int, columns: list[str]):
             for i, starts in enumerate(batch.column("starts")):
                 own = data[bounds[i]:bounds[i + 1]]
                 if starts.is_valid and len(starts):
-                    first = starts.values.field("first").to_numpy()
-                    end = first + starts.values.field("n").to_numpy() + length - 1
+                    places = starts.values.to_numpy()
+                    first = places >> 32
+                    end = first + (places & 0xFFFFFFFF) - 1
                     order = np.argsort(first)
                     first, end = first[order], np.maximum.accumulate(end[order])
                     opens = np.append(True, first[1:] > end[:-1])
@@ -250,8 +292,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
     starts = repeated_starts(texts, length)
     if words is not None:
         starts = starts.union(short_repeats(texts, length, words))
-    starts = (starts.groupBy("text_key")
-              .agg(F.collect_set(F.struct("first", "n")).alias("starts")))
+    # First place and bytes covered, as one number.
+    place = F.shiftleft(F.col("first").cast("long"), 32) + F.col("n") + length
+    starts = starts.groupBy("text_key").agg(F.collect_set(place).alias("starts"))
     marked = join_sized(texts, starts, "text_key").select(*columns, "text", "starts")
     schema = docs.select(*columns, F.lit(b"").alias("kept"), *(F.lit(0).cast("long").alias(c)
                                                                for c in ("n_bytes", "n_removed", "n_spans"))).schema

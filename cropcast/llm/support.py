@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cropcast.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-BROADCAST_ROWS = 100_000
+#: Largest table that is sent whole to every task.
+BROADCAST_BYTES = 32 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,15 +23,32 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def join_sized(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
-    """Join with a side that is usually small.
+def _bytes(column: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    if isinstance(kind, ArrayType):
+        width = 32 if isinstance(kind.elementType, StructType) else 8
+        return F.lit(24) + F.greatest(F.size(column), F.lit(0)) * width
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.lit(24) + F.coalesce(F.octet_length(column), F.lit(0))
+    return F.lit(24 if isinstance(kind, StructType) else 8)
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """A table that is usually small, ready to be joined to a large one.
 
-    The right side is written to the checkpoint folder and counted. It is
-    broadcast up to BROADCAST_ROWS rows; beyond that Spark shuffles both
-    sides and splits skewed keys. `right` should hold a few narrow columns.
+    It is written to the checkpoint folder and measured. Up to BROADCAST_BYTES
+    it is marked for broadcast; beyond that Spark shuffles both sides and
+    splits skewed keys.
     """
-    right = materialize(right)
-    return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, on, how)
+    table = materialize(table)
+    row = sum((_bytes(F.col("`" + f.name.replace("`", "``") + "`"), f.dataType) for f in table.schema), F.lit(16))
+    small = (table.agg(F.sum(row.cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
+    return F.broadcast(table) if small else table
+
+
+def join_sized(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join with a side that is usually small, see `sized`."""
+    return left.join(sized(right), on, how)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
