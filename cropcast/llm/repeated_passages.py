@@ -171,7 +171,7 @@ def _texts_with(texts: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Where the repeated byte strings of `length` start.
+    """Stretches of text that repeated byte strings of `length` cover.
 
     Radix sort of all suffixes from the most significant digit, no deeper than
     `length` bytes. The first pass groups runs of neighbouring suffixes by a gram
@@ -183,7 +183,8 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     occurs several times repeats everywhere and is sorted once.
 
     `docs` has text and text_key, a hash of the text. Returns (text_key, first,
-    n): n successive places from `first` on.
+    n): strings of `length` that start at `first` and up to n - 1 bytes later cover
+    what repeated ones do.
     """
     texts = docs.select("text_key", "text").filter(F.octet_length("text") >= length)
     copied = sized(texts.groupBy("text_key").agg(F.count("*").alias("copies")).filter("copies > 1").select("text_key"))
@@ -193,8 +194,12 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole, runs = _sort_out(texts.mapInArrow(_first_pass(length), _RUNS))
     parts, segments = _sort_out(_texts_with(texts, runs).mapInArrow(_next_pass(length, SEGMENT), _RUNS))
     single = _shared(_texts_with(texts, segments).mapInArrow(_next_pass(length, 1), _RUNS))
-    return (copies.select("text_key", F.lit(0).alias("first"), (F.octet_length("text") - length + 1).alias("n"))
-            .union(whole).union(parts).union(single.select("text_key", "first", "n")))
+    found = (copies.select("text_key", F.lit(0).alias("first"), (F.octet_length("text") - length + 1).alias("n"))
+             .union(whole).union(parts).union(single.select("text_key", "first", "n")))
+    # Strings that start less than `length` bytes apart touch, so one entry covers the same bytes.
+    return (found.groupBy("text_key", F.expr(f"first div {length}").alias("stretch"))
+            .agg(F.min("first").alias("first"), F.max(F.col("first") + F.col("n")).alias("end"))
+            .select("text_key", "first", (F.col("end") - F.col("first")).alias("n")))
 
 
 def _short_windows(length: int, words: int):
