@@ -47,31 +47,29 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Edges (a, b) from each page's url to the addresses it stands for.
+    """Edges (a, b) from each page's url to the addresses it declares to be the same page.
 
     These are the targets of redirects by a refresh tag and of canonical-link
-    tags. The url and its targets also lead to their plain forms: without scheme,
-    fragment, tracking parameters, closing slash or `.html`. Targets without a
-    host get the page's own, those without a scheme the page's scheme.
+    tags, without fragment. Relative targets are resolved against the page's url;
+    `..` is kept as written. Targets of other schemes, such as `mailto:`, and
+    pages whose url is null or has no `://` give no edge.
     """
     def target(tag: str, inside: str) -> Column:
-        link = F.regexp_extract(F.regexp_extract("html", tag, 0), inside, 1)
-        root = F.regexp_extract("url", r"^[^:]*://[^/?#]*", 0)
+        link = F.regexp_replace(F.regexp_extract(F.regexp_extract("html", tag, 0), inside, 1), r"^\./|#.*$", "")
         scheme = F.regexp_extract("url", r"^[^:]*:", 0)
-        return (F.when(link.startswith("//"), F.concat(scheme, link)).when(link.startswith("/"), F.concat(root, link))
-                .when(link.contains("://"), link))
+        root = F.regexp_extract("url", r"^[^:]*://[^/?#]*", 0)
+        page = F.regexp_extract("url", r"^[^?#]*", 0)
+        folder = F.concat(root, F.regexp_extract(url_path(F.col("url")), r"^.*/", 0))
+        return (F.when(link == "", None).when(link.startswith("//"), F.concat(scheme, link))
+                .when(link.startswith("/"), F.concat(root, link)).when(link.startswith("?"), F.concat(page, link))
+                .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.contains("://"), link))
+                .when(folder.endswith("/") & (folder != root), F.concat(folder, link))
+                .otherwise(F.concat(root, F.lit("/"), link)))
 
     refresh = target(r"(?i)<meta\b[^>]*http-equiv=[\"']?refresh[^>]*>", r"(?i)url=[\"']?([^\"'>\s]+)")
     canonical = target(r"(?i)<link\b[^>]*rel=[\"']?canonical[^>]*>", r"(?i)href=[\"']?([^\"'>\s]+)")
-    linked = (pages.filter("url is not null")
-              .select("url", F.explode(F.array(F.col("url"), refresh, canonical)).alias("to"))
-              .filter("to is not null"))
-    query = F.regexp_replace(F.regexp_extract("to", r"\?([^#]*)", 1), r"(^|&)(utm_[a-z]+|ref)=[^&]*", "")
-    page = F.regexp_replace(url_path(F.col("to")), r"(/|\.html?)$", "")
-    plain = F.concat(url_host(F.col("to")), page, F.lit("?"), F.ltrim(query, F.lit("&")))
-    edges = F.array(F.struct(F.col("url").alias("a"), F.col("to").alias("b")),
-                    F.struct(F.col("to").alias("a"), plain.alias("b")))
-    return linked.select(F.inline(edges)).filter("a <> b")
+    return (pages.filter(F.col("url").contains("://")).select(F.col("url").alias("a"), F.explode(F.array(refresh, canonical)).alias("b"))
+            .filter("a <> b"))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:

@@ -121,6 +121,24 @@ def test_repeated_passages_match_all_substrings(docs, texts):
     assert any(n for _, n, _ in expected.values())
 
 
+def test_repeats_at_every_distance_from_the_edges_of_a_passage(spark):
+    rng = np.random.default_rng(3)
+    passage, *rest = ("".join(map(chr, rng.integers(97, 123, n))) for n in (90, *[70] * 24))
+    texts = [rest[i] + passage[i:90 - i // 2] + rest[i + 12] for i in range(12)] * 2 + [passage, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in repeated_passages.remove_repeats(docs, 40).collect()}
+    assert all(got[i] == (len(texts[i]), 1) for i in range(24))
+    assert got[24] == (90, 1) and got[25] == got[26] == (0, 0)
+
+    single = {r.doc_id: r.n_removed for r in repeated_passages.remove_repeats(docs.filter("doc_id < 12"), 40).collect()}
+    for i in range(12):
+        text, covered = texts[i], set()
+        for at in range(len(text) - 39):
+            if any(text[at:at + 40] in texts[j] for j in range(12) if j != i):
+                covered.update(range(at, at + 40))
+        assert single[i] == len(covered)
+
+
 def test_shared_passages_of_short_words_are_cut(spark):
     rng = random.Random(13)
 
@@ -257,7 +275,19 @@ def test_url_rules_hold_for_link_targets_outside_the_table(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("c.com", "/de/", "block")], "host string, path string, verdict string")
     got = {r.page_id: (r.rule, r.verdict)
            for r in url_filters.judge_pages(pages, rules, url_filters.page_links(pages)).collect()}
-    assert got == {1: (None, "block"), 2: (None, "block"), 3: (None, "allow"), 4: (None, "block"), 5: (None, "block")}
+    assert got == {1: (None, "block"), 2: (None, "block"), 3: (None, "allow"), 4: (None, "block"), 5: (None, "allow")}
+
+
+def test_relative_links_are_resolved_and_similar_urls_are_not_linked(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    pages = spark.createDataFrame(
+        [(1, "http://a.com/x/1?q", refresh.format("b.html#top")), (2, "http://a.com", refresh.format("./c")),
+         (3, "http://a.com/d", refresh.format("?e=1")), (4, "http://a.com/f", refresh.format("mailto:x@b.net")),
+         (5, "http://a.com/g/", ""), (6, "http://a.com/g", None), (7, None, refresh.format("/h"))],
+        "page_id long, url string, html string")
+    assert {tuple(r) for r in url_filters.page_links(pages).collect()} == {
+        ("http://a.com/x/1?q", "http://a.com/x/b.html"), ("http://a.com", "http://a.com/c"),
+        ("http://a.com/d", "http://a.com/d?e=1")}
 
 
 def test_preferences_share_one_prompt(spark):
