@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from cropcast.llm import (
     decontamination, language_model, mixing, preferences, repeated_passages, similar_texts, similar_vectors,
     token_counts, toxicity, url_filters,
 )
+from cropcast.llm.hashing import small_batches
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -345,3 +347,19 @@ def test_stages_judge_rows_without_id_and_keep_clashing_columns(spark, tmp_path)
     assert set(left(corpus_pipeline.drop_near_copies)) == set(range(8))
     cut = left(corpus_pipeline.cut_shared_passages)
     assert set(cut) == set(range(8)) and cut[1] == rows[1][1] and passage not in cut[4] + cut[5]
+
+
+def test_texts_are_hashed_in_small_batches():
+    texts = ["ab" * 30, None, "", "é" * 200, "one", "two", None]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(9)), pa.array(["x", "y", *texts])], names=["doc_id", "text"]).slice(2)
+    parts = list(small_batches(iter([rows]), size=100))
+    assert pa.Table.from_batches(parts).to_pylist() == rows.to_pylist()
+    assert [part.num_rows for part in parts] == [3, 1, 3]
+    counts = [batch.column("n_shingles").to_pylist() for batch in similar_texts._read_sets(3)(iter([rows]))]
+    assert sum(counts, []) == [1, 0, 0, 1, 1, 1, 0]
+
+
+def test_sets_are_read_a_megabyte_at_a_time():
+    rows = pa.RecordBatch.from_arrays([pa.array([1, 2, 3]), pa.array(["word " * 150_000] * 3)], names=["doc_id", "text"])
+    for read in (similar_texts._read_sets(3), similar_texts._read_shingles(3)):
+        assert [batch.num_rows for batch in read(iter([rows]))] == [1, 1, 1]
