@@ -23,8 +23,7 @@ from cropcast.operators.merge import DAY_COLUMNS, keyed_deliveries, reduce_days
 from cropcast.operators.panel import (
     assemble_daily, clean_ndvi, clean_yield, monthly_ndvi, rollup_season,
 )
-from cropcast.sources.tables import RAW_SCHEMAS
-
+from cropcast.sources.tables import BATCH_BYTES, stream_raw
 
 
 def obs_month():
@@ -38,6 +37,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _replace(rows: DataFrame, path: str, *keys: str) -> None:
+    """Write the partitions that `rows` belong to, leaving all others as they are.
+
+    Rows are gathered by partition first. Otherwise every task would write a file
+    into every month; the planner splits partitions that are large.
+    """
+    (rows.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
+
+
 @dataclass
 class WeatherStore:
     """Folders of one ingest run under a shared root."""
@@ -97,26 +106,22 @@ class WeatherMerge:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         s = self.store
-        raw = batch.cache()
-        rejected = raw.where(parse_date("obs_date").isNull()).agg(F.count(F.lit(1)).alias("rows"))
-        (rejected.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(s.rejected))
-        reduced = reduce_days(keyed_deliveries(raw)).withColumn("obs_month", obs_month())
-        (reduced.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("obs_month", "epoch").parquet(s.log))
-        months = [r["obs_month"] for r in reduced.select("obs_month").distinct().collect()]
-        raw.unpersist()
+        # One light pass over the dates tells the months touched and the rows without a valid date.
+        dates = batch.select(parse_date("obs_date").alias("obs_date"))
+        months = {r["obs_month"]: r["count"] for r in dates.groupBy(obs_month().alias("obs_month")).count().collect()}
+        rejected = months.pop(None, 0)
+        _replace(spark.range(1).select(F.lit(rejected).cast("long").alias("rows"), F.lit(epoch).alias("epoch")), s.rejected, "epoch")
         if not months:
             return
-        log = spark.read.parquet(s.log).where(F.col("obs_month").isin(months))
-        current = reduce_days(log.select(*DAY_COLUMNS)).withColumn("obs_month", obs_month())
-        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("obs_month").parquet(s.days)
+        reduced = reduce_days(keyed_deliveries(batch)).withColumn("obs_month", obs_month())
+        _replace(reduced.withColumn("epoch", F.lit(epoch)), s.log, "obs_month", "epoch")
+        log = spark.read.parquet(s.log).where(F.col("obs_month").isin(list(months)))
+        _replace(reduce_days(log.select(*DAY_COLUMNS)).withColumn("obs_month", obs_month()), s.days, "obs_month")
         starts = sorted({(m // 100) - (1 if m % 100 < 9 else 0) for m in months})
         days = spark.read.parquet(s.days)
         if self.totals:
             touched = days.where(season_start_of_date("obs_date").isin(starts))
-            season_totals(touched.select(*DAY_COLUMNS)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "season_start").parquet(s.totals)
+            _replace(season_totals(touched.select(*DAY_COLUMNS)), s.totals, "season_start")
         if self.panel_inputs is not None:
             ndvi, harvest, sites = self.panel_inputs
             touched = days.where(season_start_of_date("obs_date").isin(starts))
@@ -124,21 +129,19 @@ class WeatherMerge:
                                      "tmin", "tmean", "rh", "wind", "radiation", "rain").where(
                 F.month("obs_date").isin(list(DOMAIN.season_months)))
             panel = rollup_season(assemble_daily(weather, ndvi, harvest, sites))
-            panel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season_start").parquet(s.panel)
+            _replace(panel, s.panel, "season_start")
 
 
-def weather_stream(spark: SparkSession, source_glob: str, max_files: int = 1) -> DataFrame:
+def weather_stream(spark: SparkSession, source_glob: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Raw weather deliveries read as a file stream, oldest files first."""
-    return (spark.readStream.schema(RAW_SCHEMAS["weather_daily"])
-            .option("maxFilesPerTrigger", max_files).option("latestFirst", False)
-            .parquet(source_glob))
+    return stream_raw(spark, source_glob, "weather_daily", max_bytes)
 
 
 def run_ingest(spark: SparkSession, source_glob: str, store: WeatherStore, totals: bool = False,
-               panel_inputs=None, max_files: int = 1) -> None:
+               panel_inputs=None, max_bytes: int = BATCH_BYTES) -> None:
     """Process every available delivery file, then stop (restartable)."""
     handler = WeatherMerge(store, totals, panel_inputs)
-    q = (weather_stream(spark, source_glob, max_files).writeStream
+    q = (weather_stream(spark, source_glob, max_bytes).writeStream
          .foreachBatch(handler).option("checkpointLocation", store.checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -56,3 +56,13 @@ def test_merge_is_order_free(spark, deliveries):
     for p in reversed(parts):
         backward = merge_days(backward, p)
     assert _rows(forward) == _rows(backward) == _rows(merge_days(None, raw))
+
+
+def test_waiting_weather_files_are_one_batch(spark, deliveries):
+    raw, src = deliveries
+    store = ws.WeatherStore(scratch_path(spark, "store"))
+    ws.run_ingest(spark, f"{src}/part*", store)
+    assert spark.read.parquet(store.rejected).select("epoch").distinct().count() == 1
+    days = spark.read.parquet(store.days)
+    assert len(days.inputFiles()) == days.select("obs_month").distinct().count()
+    assert _rows(ws.read_days(spark, store)) == _rows(merge_days(None, raw))
