@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from cropcast.functions import parse_date, season_label, season_start_of_date
 from cropcast.operators.panel import clean_ndvi
-from cropcast.sources.tables import RAW_SCHEMAS
+from cropcast.sources.tables import BATCH_BYTES, stream_raw
 
 
-def ndvi_stream(spark: SparkSession, source_glob: str, max_files: int = 1) -> DataFrame:
-    return (spark.readStream.schema(RAW_SCHEMAS["ndvi_readings"])
-            .option("maxFilesPerTrigger", max_files).parquet(source_glob))
+def ndvi_stream(spark: SparkSession, source_glob: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    return stream_raw(spark, source_glob, "ndvi_readings", max_bytes)
 
 
 def monthly_state(readings: DataFrame, sites: DataFrame) -> DataFrame:
@@ -31,14 +30,14 @@ def monthly_state(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def run_monthly(spark: SparkSession, source_glob: str, sites: DataFrame, root: str,
-                max_files: int = 1) -> None:
+                max_bytes: int = BATCH_BYTES) -> None:
     out = f"{root}/updates"
 
     def write(batch: DataFrame, epoch: int) -> None:
         (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(out))
 
-    q = (monthly_state(ndvi_stream(spark, source_glob, max_files), sites).writeStream
+    q = (monthly_state(ndvi_stream(spark, source_glob, max_bytes), sites).writeStream
          .outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropcast.operators.merge import merge_days
+from cropcast.operators.panel import clean_ndvi, monthly_ndvi
 from cropcast.session import scratch_path
 from cropcast.sources import read_raw
+from cropcast.streaming import ndvi as ndvi_stream
 from cropcast.streaming import weather as ws
 
 
@@ -66,3 +68,15 @@ def test_waiting_weather_files_are_one_batch(spark, deliveries):
     days = spark.read.parquet(store.days)
     assert len(days.inputFiles()) == days.select("obs_month").distinct().count()
     assert _rows(ws.read_days(spark, store)) == _rows(merge_days(None, raw))
+
+
+def test_waiting_ndvi_files_are_one_batch(spark, data_root):
+    readings = read_raw(spark, os.path.join(data_root, "sf0.001"), "ndvi_readings")
+    sites = read_raw(spark, os.path.join(data_root, "sf0.001"), "study_sites")
+    src, root = scratch_path(spark, "readings"), scratch_path(spark, "monthly")
+    readings.repartition(3).write.parquet(src)
+    ndvi_stream.run_monthly(spark, src, sites, root)
+    assert spark.read.parquet(f"{root}/updates").select("epoch").distinct().count() == 1
+    got = {(r["entity"], r["year"], r["month"]): r["ndvi"] for r in ndvi_stream.read_monthly(spark, root).collect()}
+    want = {(r["entity"], r["year"], r["month"]): r["ndvi"] for r in monthly_ndvi(clean_ndvi(readings, sites)).collect()}
+    assert got == pytest.approx(want)
