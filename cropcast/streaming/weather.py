@@ -118,13 +118,13 @@ class WeatherMerge:
         log = spark.read.parquet(s.log).where(F.col("obs_month").isin(list(months)))
         _replace(reduce_days(log.select(*DAY_COLUMNS)).withColumn("obs_month", obs_month()), s.days, "obs_month")
         starts = sorted({(m // 100) - (1 if m % 100 < 9 else 0) for m in months})
-        days = spark.read.parquet(s.days)
+        # By the partition key, so that only these seasons' files are read.
+        first = F.floor(F.col("obs_month") / 100) - F.when(F.col("obs_month") % 100 < DOMAIN.season_start_month, 1).otherwise(0)
+        touched = spark.read.parquet(s.days).where(first.isin(starts))
         if self.totals:
-            touched = days.where(season_start_of_date("obs_date").isin(starts))
             _replace(season_totals(touched.select(*DAY_COLUMNS)), s.totals, "season_start")
         if self.panel_inputs is not None:
             ndvi, harvest, sites = self.panel_inputs
-            touched = days.where(season_start_of_date("obs_date").isin(starts))
             weather = touched.select(F.col("site").alias("entity"), "obs_date", "soil", "altitude", "tmax",
                                      "tmin", "tmean", "rh", "wind", "radiation", "rain").where(
                 F.month("obs_date").isin(list(DOMAIN.season_months)))

@@ -80,3 +80,18 @@ def test_waiting_ndvi_files_are_one_batch(spark, data_root):
     got = {(r["entity"], r["year"], r["month"]): r["ndvi"] for r in ndvi_stream.read_monthly(spark, root).collect()}
     want = {(r["entity"], r["year"], r["month"]): r["ndvi"] for r in monthly_ndvi(clean_ndvi(readings, sites)).collect()}
     assert got == pytest.approx(want)
+
+
+def _batches(spark, store):
+    return spark.read.parquet(store.rejected).select("epoch").distinct().count()
+
+
+def test_season_totals_do_not_depend_on_batches(spark, deliveries):
+    _, src = deliveries
+    whole, single = (ws.WeatherStore(scratch_path(spark, "totals")) for _ in range(2))
+    ws.run_ingest(spark, f"{src}/part*", whole, totals=True)
+    ws.run_ingest(spark, f"{src}/part*", single, totals=True, max_bytes=1)
+    assert (_batches(spark, whole), _batches(spark, single)) == (1, 4)
+    want = {(r["site"], r["season"]): list(r)[2:] for r in ws.read_totals(spark, single).collect()}
+    got = {(r["site"], r["season"]): list(r)[2:] for r in ws.read_totals(spark, whole).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
