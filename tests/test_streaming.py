@@ -95,3 +95,16 @@ def test_season_totals_do_not_depend_on_batches(spark, deliveries):
     want = {(r["site"], r["season"]): list(r)[2:] for r in ws.read_totals(spark, single).collect()}
     got = {(r["site"], r["season"]): list(r)[2:] for r in ws.read_totals(spark, whole).collect()}
     assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_season_panel_does_not_depend_on_batches(spark, deliveries, data_root):
+    _, src = deliveries
+    inputs = ws.panel_inputs(spark, *(read_raw(spark, os.path.join(data_root, "sf0.001"), name)
+                                      for name in ("ndvi_readings", "harvest_reports", "study_sites")))
+    whole, single = (ws.WeatherStore(scratch_path(spark, "panel")) for _ in range(2))
+    ws.run_ingest(spark, f"{src}/part*", whole, panel_inputs=inputs)
+    ws.run_ingest(spark, f"{src}/part*", single, panel_inputs=inputs, max_bytes=1)
+    assert (_batches(spark, whole), _batches(spark, single)) == (1, 4)
+    want = {tuple(r)[:5]: list(r)[5:] for r in ws.read_panel(spark, single).collect()}
+    got = {tuple(r)[:5]: list(r)[5:] for r in ws.read_panel(spark, whole).collect()}
+    assert want and got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
