@@ -1,5 +1,7 @@
 """Shared boosting fits, versioned tables and stored results."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,38 @@ def test_one_split_is_the_best_one():
     assert trees[1][0][:3] == [1, 2.0, 1] and reported[1] == pytest.approx(label)
 
 
+def test_trees_take_little_memory_beside_their_table():
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, boosting.BINS, (100_000, 40)).astype(np.uint8)
+    table = boosting.BinnedTable(bins, (np.arange(31.0),) * 40, rng.random(len(bins)), np.zeros(len(bins)), np.arange(len(bins)))
+    tracemalloc.start()
+    boosting.boost(table, np.arange(len(bins)), BoostParams(trees=1, max_depth=3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * bins.nbytes
+
+
+def test_every_node_gets_its_best_split(monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK", 64)  # so that few rows are added up in several parts
+    rng = np.random.default_rng(3)
+    bins, label = rng.integers(0, boosting.BINS, (300, 5)).astype(np.uint8), rng.random(300)
+    table = boosting.BinnedTable(bins, (np.arange(31.0),) * 5, label, np.zeros(300), np.arange(300))
+    tree = boosting.boost(table, np.arange(300), BoostParams(trees=1, max_depth=40, min_child_weight=2))[0][1]
+    places, sizes = [(0, np.arange(300))], []
+    for node, rows in places:
+        feature, cut, child, _, gain, count = tree[node]
+        own, best = label[rows] - label.mean(), 0.0
+        for below in (bins[rows, f] <= c for f in range(5) for c in range(boosting.BINS)):
+            if 2 <= below.sum() <= len(rows) - 2:
+                best = max(best, own[below].sum()**2 / below.sum() + own[~below].sum()**2 / (~below).sum() - own.sum()**2 / len(own))
+        assert count == len(rows) and gain == pytest.approx(best, abs=1e-9)
+        sizes.append(count)
+        if child >= 0:
+            below = bins[rows, feature] <= cut
+            places += [(child, rows[below]), (child + 1, rows[~below])]
+    assert len(sizes) == len(tree) and {4, 8, 300} <= set(sizes)
+
+
 def test_search_scores_every_draw_and_is_read_back(spark, train, monkeypatch):
     grid = {"trees": (5, 10), "learning_rate": (0.1, 0.3), "max_depth": (2, 3), "row_sample": (1,), "col_sample": (1,),
             "min_child_weight": (1,)}
