@@ -23,6 +23,7 @@ from cropcast.operators.merge import DAY_COLUMNS, keyed_deliveries, reduce_days
 from cropcast.operators.panel import (
     assemble_daily, clean_ndvi, clean_yield, monthly_ndvi, rollup_season,
 )
+from cropcast.sources.sinks import write_partitioned
 from cropcast.sources.tables import BATCH_BYTES, stream_raw
 
 
@@ -116,7 +117,13 @@ class WeatherMerge:
         reduced = reduce_days(keyed_deliveries(batch)).withColumn("obs_month", obs_month())
         _replace(reduced.withColumn("epoch", F.lit(epoch)), s.log, "obs_month", "epoch")
         log = spark.read.parquet(s.log).where(F.col("obs_month").isin(list(months)))
-        _replace(reduce_days(log.select(*DAY_COLUMNS)).withColumn("obs_month", obs_month()), s.days, "obs_month")
+        # Months that no other batch has touched are merged already and only copied.
+        shared = [r["obs_month"] for r in log.where(F.col("epoch") != epoch).select("obs_month").distinct().collect()]
+        if len(shared) < len(months):
+            write_partitioned(log.where(~F.col("obs_month").isin(shared)).select(*DAY_COLUMNS, "obs_month"), s.days, "obs_month")
+        if shared:
+            days = reduce_days(log.where(F.col("obs_month").isin(shared)).select(*DAY_COLUMNS))
+            _replace(days.withColumn("obs_month", obs_month()), s.days, "obs_month")
         starts = sorted({(m // 100) - (1 if m % 100 < 9 else 0) for m in months})
         # By the partition key, so that only these seasons' files are read.
         first = F.floor(F.col("obs_month") / 100) - F.when(F.col("obs_month") % 100 < DOMAIN.season_start_month, 1).otherwise(0)

@@ -70,6 +70,21 @@ def test_waiting_weather_files_are_one_batch(spark, deliveries):
     assert _rows(ws.read_days(spark, store)) == _rows(merge_days(None, raw))
 
 
+def test_days_are_merged_again_only_where_batches_meet(spark, deliveries, monkeypatch):
+    raw, src = deliveries
+    merges, merge = [], ws.reduce_days
+    monkeypatch.setattr(ws, "reduce_days", lambda rows: merges.append(1) or merge(rows))
+    store, landing = ws.WeatherStore(scratch_path(spark, "store")), scratch_path(spark, "landing")
+    first = spark.read.parquet(f"{src}/part1")
+    first.write.parquet(f"{landing}/weather_daily_1.parquet")
+    ws.run_ingest(spark, f"{landing}/weather_daily_*.parquet", store)
+    assert len(merges) == 1
+    raw.write.parquet(f"{landing}/weather_daily_2.parquet")
+    ws.run_ingest(spark, f"{landing}/weather_daily_*.parquet", store)
+    assert len(merges) == 3
+    assert _rows(ws.read_days(spark, store)) == _rows(merge_days(None, first.unionByName(raw)))
+
+
 def test_waiting_ndvi_files_are_one_batch(spark, data_root):
     readings = read_raw(spark, os.path.join(data_root, "sf0.001"), "ndvi_readings")
     sites = read_raw(spark, os.path.join(data_root, "sf0.001"), "study_sites")
