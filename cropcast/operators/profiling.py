@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cropcast.session import ship_package
+
 
 def _is_double(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))
@@ -58,23 +63,54 @@ def distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return stats.select("column_name", "rows", "nulls", "distinct_approx")
 
 
+def _pair_moments(values: np.ndarray, pairs: Sequence[tuple[int, int]]) -> np.ndarray:
+    """Per pair of columns, over the rows that have both: n, both means, sxx, syy and sxy, one line each."""
+    known, out = ~np.isnan(values), np.zeros((6, len(pairs)))
+    for at, (i, j) in enumerate(pairs):
+        both = known[i] & known[j]
+        x, y = values[i][both], values[j][both]
+        if len(x):
+            # Taken from the first value, the mean of equal values is that value, and their variance exactly 0.
+            mean_x, mean_y = x[0] + (x - x[0]).mean(), y[0] + (y - y[0]).mean()
+            x, y = x - mean_x, y - mean_y
+            out[:, at] = len(x), mean_x, mean_y, x @ x, y @ y, x @ y
+    return out
+
+
+def _merged_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together."""
+    n, dx, dy = a[0] + b[0], b[1] - a[1], b[2] - a[2]
+    share = b[0] / np.maximum(n, 1)
+    return np.stack([n, a[1] + dx * share, a[2] + dy * share,
+                     *(a[k] + b[k] + d * a[0] * share for k, d in ((3, dx * dx), (4, dy * dy), (5, dx * dy)))])
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete rows.
 
-    Each row is turned into one (pair, x, y) record per unordered pair of
-    columns; a group-by on the pair computes the co-moments, with partial
-    aggregation before the shuffle, so the shuffle carries one partial row
-    per pair and task. NaN counts as missing. r is null below two rows or
-    at zero variance; the diagonal is 1 wherever r is defined.
+    Each task reduces its rows, batch by batch, to the moments of every pair
+    of columns, so the shuffle carries one row per pair and task. NaN counts
+    as missing. r is null below two rows or at zero variance; the diagonal
+    is 1 wherever r is defined.
     """
     cols = list(cols)
-    clean = df.select(*[F.when(~F.isnan(F.col(c)), F.col(c).cast("double")).alias(c) for c in cols])
-    pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(a).alias("x"), F.col(b).alias("y"))
-             for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-    long = clean.select(F.inline(F.array(*pairs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    ship_package(df.sparkSession)
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    fields = ["n", "mean_x", "mean_y", "sxx", "syy", "sxy"]
+
+    def reduce_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((6, len(pairs)))
+        for batch in batches:
+            total = _merged_moments(total, _pair_moments(batch.to_numpy(float).T.copy(), pairs))
+        yield pd.DataFrame(pairs, columns=["i", "j"]).join(pd.DataFrame(total.T, columns=fields))
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        total = reduce(_merged_moments, parts[fields].to_numpy(float)[:, :, None])
+        return parts[["i", "j"]].head(1).assign(**dict(zip(fields, total[:, 0])))
+
+    schema = "i int, j int, " + ", ".join(f"{name} double" for name in fields)
+    stats = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInPandas(
+        reduce_rows, schema).groupBy("i", "j").applyInPandas(merge, schema)
     names = F.array(*[F.lit(c) for c in cols])
     grid = df.sparkSession.range(len(cols)).select(F.col("id").cast("int").alias("a")).crossJoin(
         df.sparkSession.range(len(cols)).select(F.col("id").cast("int").alias("b")))

@@ -1,7 +1,9 @@
 """Hand-worked cases for the Column expressions and small operators."""
 
+import itertools
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +125,22 @@ def test_correlation_pairwise_complete(spark):
     assert out[("c", "a")]["r"] is None and out[("a", "a")]["r"] == 1.0
 
 
+def test_correlation_does_not_multiply_rows(spark, capsys):
+    rows = [(float(i), float(i * i % 17), None if i % 3 else 1e6 + i % 7, 5.0 if i % 3 else 5.0 + i) for i in range(500)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(7)
+    found = prof.correlation_matrix(df, "abcd")
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    out = {(r["feature_a"], r["feature_b"]): r for r in found.collect()}
+    for i, j in itertools.combinations(range(4), 2):
+        x, y = zip(*((r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None))
+        got = out["abcd"[i], "abcd"[j]]
+        assert got["n"] == len(x) and got["r"] == pytest.approx(statistics.correlation(x, y), abs=1e-9)
+    # Where e is known, d is always the same.
+    known = df.withColumn("e", F.when(F.col("a") % 3 != 0, F.col("a")))
+    assert {r["r"] for r in prof.correlation_matrix(known, ["d", "e"]).collect() if r["feature_a"] != r["feature_b"]} == {None}
+
+
 def test_regression_metrics_example(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 4.0)], "label double, prediction double")
     r = regression_metrics(df).first()
