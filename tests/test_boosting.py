@@ -63,6 +63,20 @@ def test_trees_take_little_memory_beside_their_table():
     assert peak < 5 * bins.nbytes
 
 
+def test_held_out_fits_do_not_keep_their_trees():
+    rng = np.random.default_rng(4)
+    bins = rng.integers(0, boosting.BINS, (3000, 8)).astype(np.uint8)
+    table = boosting.BinnedTable(bins, (np.arange(31.0),) * 8, rng.random(3000), np.zeros(3000), np.arange(3000))
+    peaks = []
+    for trees in (3, 60):
+        tracemalloc.start()
+        for _ in boosting.grow_trees(table, np.arange(3000), BoostParams(trees=trees, max_depth=12)):
+            pass
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_every_node_gets_its_best_split(monkeypatch):
     monkeypatch.setattr(boosting, "BLOCK", 64)  # so that few rows are added up in several parts
     rng = np.random.default_rng(3)
